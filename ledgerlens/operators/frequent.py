@@ -1,0 +1,79 @@
+"""Heavy hitters with a deterministic error bound, from mergeable per-task summaries.
+
+Each task counts the items of its own partition (pandas `value_counts` on
+Arrow batches) and keeps a Misra-Gries style summary of `k = ceil(1/epsilon)`
+counters: with `d` the (k+1)-th largest count, every item counted more than
+`d` keeps `count - d`, and all others are dropped. Since k+1 items reach `d`,
+`d <= n / (k+1) < epsilon * n`, so each estimate is at most the true count and
+at least the true count minus `epsilon * n` of that partition.
+
+Summaries are merged by summing estimates per item, a Spark aggregation over
+at most k+1 rows per task, and the per-task errors add up to less than
+`epsilon * N`. Only these summaries are shuffled, never the raw items.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, est_count long, is_total boolean"
+
+
+def _summarize(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        n = 0
+        for batch in batches:
+            items = batch["item"]
+            n += len(items)
+            counts = counts.add(items.value_counts(), fill_value=0)
+        counts = counts.astype("int64")
+        if len(counts) > k:
+            top = counts.nlargest(k + 1)
+            cut = int(top.iloc[-1])
+            counts = top[top > cut] - cut
+        rows = pd.DataFrame({"item": counts.index.astype(object), "est_count": counts.values,
+                             "is_total": False})
+        total = pd.DataFrame({"item": [None], "est_count": [n], "is_total": [True]})
+        yield pd.concat([rows, total], ignore_index=True)
+
+    return summarize
+
+
+def frequent_item_summary(df: DataFrame, item: str, epsilon: float) -> DataFrame:
+    """Merged summary: one row per candidate item with its estimate, plus a total row.
+
+    `item` must not be NULL in `df`. The total row (`is_total`) holds the exact
+    number of items N; each other row's `est_count` lies in
+    `[true - epsilon * N, true]`.
+    """
+    k = math.ceil(1.0 / epsilon)
+    per_task = df.select(F.col(item).cast("string").alias("item")).mapInPandas(
+        _summarize(k), SUMMARY_SCHEMA)
+    return (per_task.groupBy("item", "is_total")
+            .agg(F.sum("est_count").alias("est_count")))
+
+
+def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+    """Items holding at least `share` of all rows, with lower-bound counts.
+
+    Returns every item with at least `share * N` rows and none with fewer than
+    `(share - epsilon) * N`; `est_count` is at most the true count and at least
+    the true count minus `epsilon * N`. The merged summary is small (at most
+    k+1 rows per task) and is checkpointed once so N and the candidates come
+    from one pass over the data.
+    """
+    from ledgerlens.session import materialize
+
+    summary = materialize(frequent_item_summary(df, item, epsilon))
+    totals = summary.where(F.col("is_total")).agg(F.sum("est_count")).first()[0]
+    n = int(totals or 0)
+    threshold = (share - epsilon) * n
+    return (summary.where(~F.col("is_total") & (F.col("est_count") >= F.lit(threshold))
+                          & (F.col("est_count") > 0))
+            .select(F.col("item").alias(item), "est_count"))
