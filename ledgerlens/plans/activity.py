@@ -92,11 +92,14 @@ HLL_LG_K = 14
 def approx_monthly_distinct_recipients(tx: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
     """`month, tx_count, est_recipients`: exact rows and a mergeable HLL estimate of distinct recipients.
 
-    Sketches are merged across tasks, so only one sketch per month and task is shuffled.
+    Sketches are merged across tasks, so only one sketch per month and task is
+    shuffled. The sketch skips empty strings, so every address is prefixed
+    with one character first: '' still counts as a recipient, NULL does not.
     """
+    keyed = F.concat(F.lit("@"), F.col("to_address"))
     agg = (dated(tx).groupBy(MONTH)
            .agg(row_count().alias("tx_count"),
-                F.hll_sketch_estimate(F.hll_sketch_agg("to_address", lg_config_k)).alias("est_recipients")))
+                F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).alias("est_recipients")))
     return labelled(agg, "tx_count", "est_recipients")
 
 
