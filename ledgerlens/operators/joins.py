@@ -18,11 +18,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+_decisions: dict[tuple, bool] = {}
+
+
 def fits_broadcast(listing: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `listing` has at most `limit` rows; reads no more than `limit + 1` of them."""
+    """True when `listing` has at most `limit` rows; reads no more than `limit + 1` of them.
+
+    The answer is remembered for the same plan over the same input files, so
+    queries sharing a listing in one session count it once; new or replaced
+    files give a new key and a new count.
+    """
     if limit <= 0:
         return False
-    return listing.limit(limit + 1).count() <= limit
+    key = (listing.semanticHash(), tuple(sorted(listing.inputFiles())), limit)
+    if key not in _decisions:
+        _decisions[key] = listing.limit(limit + 1).count() <= limit
+    return _decisions[key]
 
 
 def listings(listing: DataFrame, address: str = "address", as_name: str = "address") -> DataFrame:

@@ -48,10 +48,13 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes `df` once into the shared checkpoint folder and cuts its lineage.
+    """Computes `df` once into a Parquet table below the shared folder and reads it back.
 
-    Used for small results that are written several ways, so the input is
-    scanned only once. The data survives executor loss, unlike a local checkpoint.
+    Used for small results that are published several ways, so the input is
+    scanned once. The written table cuts the lineage and survives executor
+    loss; unlike `checkpoint()` on an uncached plan, it does not compute the
+    plan a second time while saving it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_folder(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
