@@ -66,11 +66,15 @@ def monthly_block_stats(blocks: DataFrame) -> DataFrame:
 def competing_blocks(blocks: DataFrame) -> DataFrame:
     """`number, hash_count, miner_count` for block numbers exported with two or more hashes.
 
-    Rows are shuffled once by number; both distinct counts are then computed
-    inside each partition without another exchange.
+    Rows are shuffled once by number. Both distinct counts are then chained
+    aggregations over the distinct (number, hash, miner) triples inside each
+    partition, and their join on number needs no further exchange.
     """
-    return (blocks.select("number", "hash", "miner").repartition("number")
-            .groupBy("number")
-            .agg(F.count_distinct("hash").alias("hash_count"),
-                 F.count_distinct("miner").alias("miner_count"))
-            .where(F.col("hash_count") >= 2))
+    triples = blocks.select("number", "hash", "miner").repartition("number").distinct()
+    hashes = (triples.where(F.col("hash").isNotNull()).select("number", "hash").distinct()
+              .groupBy("number").agg(row_count().alias("hash_count")).where(F.col("hash_count") >= 2))
+    miners = (triples.where(F.col("miner").isNotNull()).select("number", "miner").distinct()
+              .groupBy("number").agg(row_count().alias("miner_count")))
+    return (hashes.join(miners, "number", "left")
+            .select("number", "hash_count",
+                    F.coalesce(F.col("miner_count"), F.lit(0)).cast("bigint").alias("miner_count")))

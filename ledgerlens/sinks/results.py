@@ -32,10 +32,15 @@ def write_json(df: DataFrame, path: str) -> str:
     return path
 
 
+# NULL marker of published CSV files, as in Hive text tables; '' is written as `""`.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """CSV with a header. Spaces around values are kept, NULL is an empty field, '' is `""`."""
+    """CSV with a header. Spaces around values are kept, NULL is `\\N`, '' is `""`."""
     (df.write.mode("errorifexists")
      .option("header", True)
+     .option("nullValue", CSV_NULL)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
