@@ -35,8 +35,14 @@ def with_wei(tx: DataFrame) -> DataFrame:
 
 
 def usable(tx: DataFrame) -> DataFrame:
-    """Dated rows whose value is 1 to 38 digits of wei, with the amount in `wei`."""
-    return with_wei(tx).where(F.col("wei").isNotNull())
+    """Dated rows whose value is 1 to 38 digits of wei, with the amount in `wei`.
+
+    The amount is produced by a one-element generator so that the validation
+    runs once per row; a plain column would be inlined into the filter as well.
+    """
+    rows = dated(tx)
+    return (rows.select("*", F.explode(F.array(wei_column(tx))).alias("wei"))
+            .where(F.col("wei").isNotNull()))
 
 
 def labelled(df: DataFrame, *columns: str) -> DataFrame:
