@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label, ratio, row_count
 from ledgerlens.operators import heavy_hitters, top_k
-from ledgerlens.plans.common import MONTH, dated, labelled, usable
+from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
 
 
 def monthly_tx_count(tx: DataFrame) -> DataFrame:
@@ -121,3 +121,49 @@ def approx_heavy_recipients(tx: DataFrame, share: float = 0.01, epsilon: float =
     """`to_address, est_count`: recipients with at least `share` of dated rows, error below `epsilon`."""
     rows = dated(tx).where(F.col("to_address").isNotNull()).select("to_address")
     return heavy_hitters(rows, "to_address", share=share, epsilon=epsilon)
+
+
+def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
+    """`from_address, total_wei, tx_count` of the `k` senders that moved the most wei, ties by address."""
+    totals = (usable(tx).groupBy("from_address")
+              .agg(F.sum("wei").alias("total_wei"), row_count().alias("tx_count")))
+    return top_k(totals, k, F.col("total_wei").desc(), F.col("from_address").asc())
+
+
+def reciprocal_pairs(tx: DataFrame) -> DataFrame:
+    """Address pairs with transfers in both directions, a first signal of wash trading.
+
+    One row per unordered pair `address_a < address_b` of dated transactions
+    (recipient not NULL, sender and recipient different) with at least one
+    transfer each way: counts and exact wei (usable values only, 0 if none)
+    per direction. Each pair is keyed once, so one shuffle with map-side
+    partial sums serves both directions.
+    """
+    rows = (with_wei(tx).where(F.col("to_address").isNotNull()
+                               & (F.col("from_address") != F.col("to_address")))
+            .select(F.least("from_address", "to_address").alias("address_a"),
+                    F.greatest("from_address", "to_address").alias("address_b"),
+                    (F.col("from_address") < F.col("to_address")).alias("a_to_b"), "wei"))
+    zero = F.lit(0).cast("decimal(38,0)")
+    pairs = rows.groupBy("address_a", "address_b").agg(
+        F.count_if(F.col("a_to_b")).alias("a_to_b_count"),
+        F.count_if(~F.col("a_to_b")).alias("b_to_a_count"),
+        F.coalesce(F.sum(F.when(F.col("a_to_b"), F.col("wei"))), zero).alias("a_to_b_wei"),
+        F.coalesce(F.sum(F.when(~F.col("a_to_b"), F.col("wei"))), zero).alias("b_to_a_wei"))
+    return pairs.where((F.col("a_to_b_count") > 0) & (F.col("b_to_a_count") > 0))
+
+
+def daily_activity(tx: DataFrame) -> DataFrame:
+    """`day, tx_count, total_wei, avg_gas_price` per UTC day of dated transactions.
+
+    `total_wei` sums usable values (0 when none); `avg_gas_price` is the exact
+    mean over rows with a gas price. Filter the result by day to study a
+    window around an event such as a chain fork.
+    """
+    rows = with_wei(tx).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("block_timestamp") / F.lit(86400)).try_cast("int")))
+    agg = rows.groupBy("day").agg(
+        row_count().alias("tx_count"),
+        F.coalesce(F.sum("wei"), F.lit(0).cast("decimal(38,0)")).alias("total_wei"),
+        ratio(F.sum(F.col("gas_price").cast("decimal(38,0)")), F.count("gas_price")).alias("avg_gas_price"))
+    return agg

@@ -196,3 +196,62 @@ def monthly_ledger_summary(tx: DataFrame, contracts: DataFrame,
         ratio("price_sum", "price_rows").alias("avg_gas_price"),
         F.col("contract_tx_count").cast("bigint").alias("contract_tx_count"),
     )
+
+
+def contract_kinds(contracts: DataFrame) -> DataFrame:
+    """`address, kind`: 'erc721' if any listing is flagged ERC-721, else 'erc20' if any is ERC-20, else 'other'."""
+    flags = contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
+        F.bool_or(F.coalesce("is_erc721", F.lit(False))).alias("_721"),
+        F.bool_or(F.coalesce("is_erc20", F.lit(False))).alias("_20"))
+    kind = F.when(F.col("_721"), "erc721").when(F.col("_20"), "erc20").otherwise("other")
+    return flags.select("address", kind.alias("kind"))
+
+
+def token_contract_monthly(tx: DataFrame, contracts: DataFrame,
+                           broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`month, kind, tx_count, total_wei` of dated transactions sent to ERC-20, ERC-721 and other contracts.
+
+    Each transaction counts once, under its address's kind; total_wei sums
+    the usable values (0 when none).
+    """
+    kinds = contract_kinds(contracts)
+    small = fits_broadcast(contracts.select("address"), broadcast_limit)
+    rows = with_wei(tx).where(F.col("to_address").isNotNull())
+    zero = F.lit(0).cast("decimal(38,0)")
+    if small:
+        matched = rows.join(F.broadcast(kinds), rows["to_address"] == kinds["address"])
+        agg = matched.groupBy(MONTH, "kind").agg(row_count().alias("tx_count"),
+                                                 F.coalesce(F.sum("wei"), zero).alias("total_wei"))
+    else:
+        pre = rows.groupBy("to_address", MONTH).agg(row_count().alias("n"), F.sum("wei").alias("w"))
+        matched = pre.join(kinds, pre["to_address"] == kinds["address"])
+        agg = matched.groupBy(MONTH, "kind").agg(F.sum("n").alias("tx_count"),
+                                                 F.coalesce(F.sum("w"), zero).alias("total_wei"))
+    return labelled(agg, "kind", "tx_count", "total_wei")
+
+
+def bytecode_clone_families(tx: DataFrame, contracts: DataFrame,
+                            broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`code_hash, addresses, listings, total_wei` of bytecode shared by two or more contract addresses.
+
+    Bytecode is keyed by its SHA-256, so the long text is hashed once per
+    contract row and never shuffled. `listings` counts contracts rows,
+    `total_wei` the exact usable wei received by the family's addresses
+    (each transaction once per address; 0 when none).
+    """
+    coded = (contracts.where(F.col("address").isNotNull() & F.col("bytecode").isNotNull())
+             .select("address", F.sha2("bytecode", 256).alias("code_hash")))
+    families = (coded.groupBy("code_hash")
+                .agg(F.count_distinct("address").alias("addresses"), row_count().alias("listings"))
+                .where(F.col("addresses") >= 2))
+    members = coded.join(families.select("code_hash"), "code_hash", "left_semi").distinct()
+    received = usable(tx).where(F.col("to_address").isNotNull())
+    if fits_broadcast(contracts.select("address"), broadcast_limit):
+        received = received.join(F.broadcast(members.select("address").distinct()),
+                                 received["to_address"] == F.col("address"), "left_semi")
+    per_address = received.groupBy("to_address").agg(F.sum("wei").alias("wei"))
+    family_wei = (members.join(per_address, members["address"] == per_address["to_address"])
+                  .groupBy("code_hash").agg(F.sum("wei").alias("total_wei")))
+    return (families.join(family_wei, "code_hash", "left")
+            .select("code_hash", "addresses", "listings",
+                    F.coalesce("total_wei", F.lit(0).cast("decimal(38,0)")).alias("total_wei")))

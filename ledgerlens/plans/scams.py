@@ -224,3 +224,25 @@ def scam_category_pivot(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNIT
     return labelled(pivoted, *[F.coalesce(scaled(F.col(f"`{c}`"), unit), F.lit(0.0)).alias(n)
                                for c, n in names.items()])
 
+
+
+def scam_status_receipts(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNIT,
+                         broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`status, value_scaled, tx_count, scam_count`: receipts by the register's status of each scam row.
+
+    Shows whether scams listed as offline or suspended still collect funds;
+    a NULL status is its own group.
+    """
+    reg = scams.where(F.col("address").isNotNull()).select(
+        F.col("id").alias("scam_id"), "status", "address")
+    small = fits_broadcast(reg, broadcast_limit)
+    rows = usable(tx).where(F.col("to_address").isNotNull())
+    if small:
+        part = rows.select("to_address", F.col("wei").alias("wei_sum"), F.lit(1).cast("bigint").alias("n"))
+        reg = F.broadcast(reg)
+    else:
+        part = rows.groupBy("to_address").agg(F.sum("wei").alias("wei_sum"), row_count().alias("n"))
+    matched = part.join(reg, part["to_address"] == reg["address"])
+    agg = matched.groupBy("status").agg(F.sum("wei_sum").alias("total_wei"), F.sum("n").alias("tx_count"),
+                                        F.count_distinct("scam_id").alias("scam_count"))
+    return agg.select("status", scaled("total_wei", unit).alias("value_scaled"), "tx_count", "scam_count")

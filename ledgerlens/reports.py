@@ -303,3 +303,29 @@ def result_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def read_nested_result(spark: SparkSession, root: str) -> DataFrame:
     return results.read_nested_result(read_transactions(spark, root), read_contracts(spark, root),
                                       _published(spark))
+
+
+# Further queries
+
+def top_senders_by_value(spark: SparkSession, root: str) -> DataFrame:
+    return activity.top_senders_by_value(read_transactions(spark, root))
+
+
+def reciprocal_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return activity.reciprocal_pairs(read_transactions(spark, root))
+
+
+def scam_status_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_status_receipts(read_transactions(spark, root), read_scams(spark, root))
+
+
+def token_contract_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.token_contract_monthly(read_transactions(spark, root), read_contracts(spark, root))
+
+
+def bytecode_clone_families(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.bytecode_clone_families(read_transactions(spark, root), read_contracts(spark, root))
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_activity(read_transactions(spark, root))
