@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label, ratio, row_count
-from ledgerlens.operators import top_k
+from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled
+from ledgerlens.session import materialize
 
 
 def total_size():
@@ -63,18 +64,20 @@ def monthly_block_stats(blocks: DataFrame) -> DataFrame:
     return labelled(agg, "block_count", "total_size", "avg_size", "chain_tx_count", "avg_gas_used")
 
 
-def competing_blocks(blocks: DataFrame) -> DataFrame:
+def competing_blocks(blocks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`number, hash_count, miner_count` for block numbers exported with two or more hashes.
 
-    Rows are shuffled once by number. Both distinct counts are then chained
-    aggregations over the distinct (number, hash, miner) triples inside each
-    partition, and their join on number needs no further exchange.
+    A first aggregate per number keeps its smallest and largest hash; the
+    map-side partial aggregate collapses repeated rows of one block, however
+    many. Numbers whose two hashes differ are the competing ones, and only
+    their rows are read again for the exact distinct counts.
     """
-    triples = blocks.select("number", "hash", "miner").repartition("number").distinct()
-    hashes = (triples.where(F.col("hash").isNotNull()).select("number", "hash").distinct()
-              .groupBy("number").agg(row_count().alias("hash_count")).where(F.col("hash_count") >= 2))
-    miners = (triples.where(F.col("miner").isNotNull()).select("number", "miner").distinct()
-              .groupBy("number").agg(row_count().alias("miner_count")))
-    return (hashes.join(miners, "number", "left")
-            .select("number", "hash_count",
-                    F.coalesce(F.col("miner_count"), F.lit(0)).cast("bigint").alias("miner_count")))
+    per_number = blocks.groupBy("number").agg(F.min("hash").alias("_lo"), F.max("hash").alias("_hi"))
+    competing = materialize(per_number.where(F.col("_lo") != F.col("_hi")).select("number"))
+    if fits_broadcast(competing, broadcast_limit):
+        competing = F.broadcast(competing)
+    rows = blocks.select("number", "hash", "miner")
+    return (rows.join(competing, rows["number"].eqNullSafe(competing["number"]), "left_semi")
+            .groupBy("number")
+            .agg(F.count_distinct("hash").alias("hash_count"),
+                 F.count_distinct("miner").alias("miner_count")))
