@@ -30,3 +30,14 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
         missing = Counter(e) - Counter(a)
         extra = Counter(a) - Counter(e)
         assert not missing and not extra, f"missing {list(missing)[:5]}, extra {list(extra)[:5]}"
+
+
+def plan_text(df) -> str:
+    """The physical plan as `DataFrame.explain()` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

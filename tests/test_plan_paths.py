@@ -11,7 +11,7 @@ import pytest
 from ledgerlens.plans import contracts, jobs, quality, scams
 from ledgerlens.sources.tables import read_contracts, read_scams, read_transactions, read_export_lines
 from ledgerlens.sources import parse_contract_lines, parse_transaction_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_text
 from tests.conftest import data_dir
 
 CONTRACT_QUERIES = [
@@ -29,17 +29,13 @@ SCAM_QUERIES = [
 ]
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("query", CONTRACT_QUERIES, ids=lambda q: q.__name__)
 def test_contract_paths_agree(spark, query):
     root = data_dir("odd")
     tx, c = read_transactions(spark, root), read_contracts(spark, root)
     broadcast = query(tx, c)
     shuffled = query(tx, c, broadcast_limit=0)
-    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert "BroadcastHashJoin" in plan_text(broadcast)
     assert_same_rows(shuffled.collect(), broadcast.collect())
 
 
@@ -64,14 +60,14 @@ def test_case_variant_paths_agree(spark):
 
 def test_top_k_is_a_take_ordered_plan(spark):
     root = data_dir("sf0.01")
-    plan = _plan(contracts.top_contracts_by_value(read_transactions(spark, root), read_contracts(spark, root)))
+    plan = plan_text(contracts.top_contracts_by_value(read_transactions(spark, root), read_contracts(spark, root)))
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     root = data_dir("sf0.01")
-    plan = _plan(contracts.monthly_contract_gas(read_transactions(spark, root), read_contracts(spark, root)))
+    plan = plan_text(contracts.monthly_contract_gas(read_transactions(spark, root), read_contracts(spark, root)))
     assert "ReadSchema: struct<to_address:string,gas:bigint,gas_price:bigint,block_timestamp:bigint>" in plan
     assert "PushedFilters: [IsNotNull(block_timestamp), IsNotNull(gas), IsNotNull(gas_price), IsNotNull(to_address)]" in plan
 
@@ -79,4 +75,4 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 def test_per_month_top_k_limits_before_the_shuffle(spark):
     root = data_dir("sf0.01")
     df = contracts.top_contracts_by_value_per_month(read_transactions(spark, root), read_contracts(spark, root))
-    assert "WindowGroupLimit" in _plan(df)
+    assert "WindowGroupLimit" in plan_text(df)

@@ -13,7 +13,7 @@ from ledgerlens import reports
 from ledgerlens.plans import miners, quality
 from ledgerlens.plans.sql import reference_sql
 from ledgerlens.sources.tables import read_blocks, read_transactions
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_text
 from tests.conftest import LEDGER_TABLES, data_dir, duckdb_over
 
 SKEW_QUERIES = ["duplicate_transactions", "value_by_recipient", "top_contracts_by_value",
@@ -47,17 +47,13 @@ def test_skewed_results_match_reference_sql(spark, skewed, name):
     assert_same_rows([tuple(r) for r in getattr(reports, name)(spark, skewed).collect()], expected)
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_duplicates_aggregate_before_the_shuffle(spark, skewed):
-    plan = _plan(quality.duplicate_transactions(read_transactions(spark, skewed)))
+    plan = plan_text(quality.duplicate_transactions(read_transactions(spark, skewed)))
     assert "partial_count(" in plan and "REPARTITION_BY_COL" not in plan
 
 
 def test_competing_blocks_aggregate_before_the_shuffle(spark, skewed):
-    plan = _plan(miners.competing_blocks(read_blocks(spark, skewed)))
+    plan = plan_text(miners.competing_blocks(read_blocks(spark, skewed)))
     assert "partial_count(" in plan and "REPARTITION_BY_COL" not in plan
 
 
