@@ -1,9 +1,10 @@
 """Heavy hitters with a deterministic error bound, from mergeable per-task summaries.
 
-Each task counts the items of its own partition (pandas `value_counts` on
-Arrow batches) and keeps a Misra-Gries style summary of `k = ceil(1/epsilon)`
-counters: with `d` the (k+1)-th largest count, every item counted more than
-`d` keeps `count - d`, and all others are dropped. Since k+1 items reach `d`,
+Each task counts the items of its own partition with Arrow's `value_counts`
+on the record batches it receives (`mapInArrow`; no Python objects per row)
+and keeps a Misra-Gries style summary of `k = ceil(1/epsilon)` counters:
+with `d` the (k+1)-th largest count, every item counted more than `d` keeps
+`count - d`, and all others are dropped. Since k+1 items reach `d`,
 `d <= n / (k+1) < epsilon * n`, so each estimate is at most the true count and
 at least the true count minus `epsilon * n` of that partition.
 
@@ -17,30 +18,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, est_count long, is_total boolean"
+_SUMMARY_ARROW = pa.schema([("item", pa.string()), ("est_count", pa.int64()), ("is_total", pa.bool_())])
 
 
 def _summarize(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         n = 0
         for batch in batches:
-            items = batch["item"]
+            items = batch.column(0)
             n += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0)
-        counts = counts.astype("int64")
+            counted = pc.value_counts(items)
+            parts.append(pa.table({"item": counted.field("values"), "c": counted.field("counts")}))
+        if parts:
+            merged = pa.concat_tables(parts).group_by("item").aggregate([("c", "sum")])
+            items, counts = merged["item"], merged["c_sum"].to_numpy()
+        else:
+            items, counts = pa.chunked_array([], pa.string()), np.array([], dtype=np.int64)
         if len(counts) > k:
-            top = counts.nlargest(k + 1)
-            cut = int(top.iloc[-1])
-            counts = top[top > cut] - cut
-        rows = pd.DataFrame({"item": counts.index.astype(object), "est_count": counts.values,
-                             "is_total": False})
-        total = pd.DataFrame({"item": [None], "est_count": [n], "is_total": [True]})
-        yield pd.concat([rows, total], ignore_index=True)
+            cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
+            keep = counts > cut
+            items, counts = pc.filter(items, pa.array(keep)), counts[keep] - cut
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([items.combine_chunks() if isinstance(items, pa.ChunkedArray) else items,
+                               pa.array([None], pa.string())]),
+             pa.array(np.append(counts, n).astype(np.int64)),
+             pa.array([False] * len(counts) + [True])],
+            schema=_SUMMARY_ARROW)
 
     return summarize
 
@@ -53,7 +64,7 @@ def frequent_item_summary(df: DataFrame, item: str, epsilon: float) -> DataFrame
     `[true - epsilon * N, true]`.
     """
     k = math.ceil(1.0 / epsilon)
-    per_task = df.select(F.col(item).cast("string").alias("item")).mapInPandas(
+    per_task = df.select(F.col(item).cast("string").alias("item")).mapInArrow(
         _summarize(k), SUMMARY_SCHEMA)
     return (per_task.groupBy("item", "is_total")
             .agg(F.sum("est_count").alias("est_count")))

@@ -4,9 +4,10 @@ Each job parses the export sources it needs with their layouts (dropping
 invalid lines), computes its result with the same plans as the table
 queries, and publishes it as JSON (or CSV) under a new run folder
 `<out_root>/<job>/run=<UTC start>-<suffix>`; earlier runs are never touched.
-Results are small (bounded by months, scams or k), so each is computed once
-into the shared checkpoint folder and every published form is written from
-that copy: the export lines are scanned once per job.
+A job with one output returns the published rows as read back. A job with
+several outputs first computes its small result (bounded by months, scams or
+k) once into the shared checkpoint folder and writes every output from that
+copy. Either way the export lines are scanned once per job.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ledgerlens.plans.scams import receipts
 from ledgerlens.plans.storage import block_storage_savings
 from ledgerlens.session import materialize
 from ledgerlens.sinks import run_folder, write_csv, write_json, write_parquet
+from ledgerlens.sources.results import read_json_result
 from ledgerlens.sources.export_lines import (
     PARSERS,
     parse_block_lines,
@@ -34,6 +36,12 @@ from ledgerlens.sources.export_lines import (
 )
 
 
+def _publish(result: DataFrame, path: str) -> DataFrame:
+    """Writes a single-output job's result as JSON and returns the published rows, read back."""
+    write_json(result, path)
+    return read_json_result(result.sparkSession, path, result.schema)
+
+
 def _scam_register(lines: DataFrame) -> DataFrame:
     """Parsed scam lines in the register's column names (`id` kept as exact text)."""
     return parse_scam_lines(lines).select(F.col("scam_id").alias("id"), "category", "address")
@@ -56,17 +64,14 @@ def top_contracts_job(lines: DataFrame, out_root: str, k: int = 10, started: dat
                       broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`address, total_wei` of the `k` contract lines whose address received most wei; published as JSON."""
     tx = parse_transaction_lines(lines).where(F.col("value").isNotNull())
-    result = materialize(top_contracts_by_value(tx, parse_contract_lines(lines), k,
-                                                broadcast_limit=broadcast_limit))
-    write_json(result, f"{run_folder(out_root, 'top_contracts_job', started)}/top_contracts")
-    return result
+    result = top_contracts_by_value(tx, parse_contract_lines(lines), k, broadcast_limit=broadcast_limit)
+    return _publish(result, f"{run_folder(out_root, 'top_contracts_job', started)}/top_contracts")
 
 
 def top_miners_job(lines: DataFrame, out_root: str, k: int = 10, started: datetime | None = None) -> DataFrame:
     """`miner, total_size` of the `k` miners with the largest summed size; published as JSON."""
-    result = materialize(top_miners_by_size(parse_block_lines(lines), k))
-    write_json(result, f"{run_folder(out_root, 'top_miners_job', started)}/top_miners")
-    return result
+    result = top_miners_by_size(parse_block_lines(lines), k)
+    return _publish(result, f"{run_folder(out_root, 'top_miners_job', started)}/top_miners")
 
 
 def _scam_grain(lines: DataFrame, broadcast_limit: int) -> DataFrame:
@@ -162,9 +167,8 @@ def gas_trends_job(lines: DataFrame, out_root: str, started: datetime | None = N
 
 def block_storage_job(lines: DataFrame, out_root: str, started: datetime | None = None) -> DataFrame:
     """`column_name, hex_chars, bits, bytes` (with `TOTAL`) over valid block lines; published as JSON."""
-    result = materialize(block_storage_savings(parse_block_lines(lines)))
-    write_json(result, f"{run_folder(out_root, 'block_storage_job', started)}/block_storage")
-    return result
+    result = block_storage_savings(parse_block_lines(lines))
+    return _publish(result, f"{run_folder(out_root, 'block_storage_job', started)}/block_storage")
 
 
 def ledger_ingest_job(lines: DataFrame, out_root: str, started: datetime | None = None) -> DataFrame:

@@ -21,28 +21,18 @@ HEX_WIDTHS = {
 }
 
 
-def duplicate_transactions(tx: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def duplicate_transactions(tx: DataFrame) -> DataFrame:
     """`hash, row_count, block_count` for hashes in two or more rows (NULL hashes included).
 
-    One aggregate per hash keeps the row count and the smallest and largest
-    block hash; its map-side partial aggregate collapses a large group of
-    copies to one row per task. Only hashes whose smallest and largest block
-    differ (re-included transactions, a small fraction) need an exact
-    distinct count, taken in a second pass over just their rows.
+    Two hash aggregations: first per (hash, block hash), whose map-side
+    partial aggregate collapses any group of exact copies to one row per
+    task, then per hash over those pairs. Both are exact and keep a
+    fixed-width buffer, so they run as hash aggregates rather than sorts.
     """
-    per_hash = tx.groupBy("hash").agg(row_count().alias("row_count"),
-                                      F.min("block_hash").alias("_lo"), F.max("block_hash").alias("_hi"))
-    repeated = materialize(per_hash.where(F.col("row_count") >= 2))
-    several = repeated.where(F.col("_lo") != F.col("_hi")).select("hash")
-    if fits_broadcast(several, broadcast_limit):
-        several = F.broadcast(several)
-    rows = tx.select("hash", "block_hash")
-    exact = (rows.join(several, rows["hash"].eqNullSafe(several["hash"]), "left_semi")
-             .groupBy("hash").agg(F.count_distinct("block_hash").alias("_blocks")))
-    one = F.when(F.col("_lo").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    return (repeated.join(exact, repeated["hash"].eqNullSafe(exact["hash"]), "left")
-            .select(repeated["hash"], "row_count",
-                    F.coalesce(F.col("_blocks"), one).cast("bigint").alias("block_count")))
+    pairs = tx.groupBy("hash", "block_hash").agg(row_count().alias("n"))
+    return (pairs.groupBy("hash")
+            .agg(F.sum("n").alias("row_count"), F.count("block_hash").alias("block_count"))
+            .where(F.col("row_count") >= 2))
 
 
 def address_case_variants(tx: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

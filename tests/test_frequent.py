@@ -1,0 +1,37 @@
+"""Heavy hitters against brute-force counts, with one item holding a third of the rows."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from ledgerlens.operators import frequent_item_summary, heavy_hitters
+
+
+def _items():
+    # Made-up items: one hot item, a few between 0.5% and 3%, and a long tail.
+    rows = ["hot"] * 20000
+    for i, share in enumerate([0.03, 0.012, 0.0101, 0.0095, 0.0089, 0.005]):
+        rows += [f"mid{i}"] * int(share * 60000)
+    rows += [f"tail{i % 9000}" for i in range(60000 - len(rows))]
+    return rows
+
+
+def test_heavy_hitters_bounds(spark):
+    items = _items()
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(16)
+    truth, n = Counter(items), len(items)
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(df, "item", share=0.01, epsilon=0.001).collect()}
+    for item, count in truth.items():
+        if count >= 0.01 * n:
+            assert item in got
+        if count < 0.009 * n:
+            assert item not in got
+    for item, est in got.items():
+        assert truth[item] - 0.001 * n <= est <= truth[item]
+
+
+def test_summary_total_is_exact(spark):
+    items = _items()
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
+    summary = frequent_item_summary(df, "item", 0.001).collect()
+    assert sum(r["est_count"] for r in summary if r["is_total"]) == len(items)

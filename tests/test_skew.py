@@ -49,7 +49,7 @@ def test_skewed_results_match_reference_sql(spark, skewed, name):
 
 def test_duplicates_aggregate_before_the_shuffle(spark, skewed):
     plan = plan_text(quality.duplicate_transactions(read_transactions(spark, skewed)))
-    assert "partial_count(" in plan and "REPARTITION_BY_COL" not in plan
+    assert "partial_count(" in plan and "REPARTITION_BY_COL" not in plan and "SortAggregate" not in plan
 
 
 def test_competing_blocks_aggregate_before_the_shuffle(spark, skewed):
@@ -59,7 +59,5 @@ def test_competing_blocks_aggregate_before_the_shuffle(spark, skewed):
 
 def test_skew_safe_paths_agree(spark, skewed):
     tx, blocks = read_transactions(spark, skewed), read_blocks(spark, skewed)
-    assert_same_rows(quality.duplicate_transactions(tx, broadcast_limit=0).collect(),
-                     quality.duplicate_transactions(tx).collect())
     assert_same_rows(miners.competing_blocks(blocks, broadcast_limit=0).collect(),
                      miners.competing_blocks(blocks).collect())
