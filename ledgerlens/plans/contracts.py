@@ -39,7 +39,7 @@ def _matched_sums(rows: DataFrame, contracts: DataFrame, keys: list[str], sums:
     other = [k for k in keys if k != "address"]
     if small:
         matched = rows.join(lst, rows["to_address"] == lst["address"])
-        parts = {name: expr for name, expr in sums.items()}
+        parts = dict(sums)
     else:
         pre = rows.groupBy("to_address", *other).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
         matched = pre.join(lst, pre["to_address"] == lst["address"])

@@ -201,11 +201,10 @@ def monthly_scam_share(tx: DataFrame, scams: DataFrame,
     rows = usable(tx)
     if small:
         base = rows.join(F.broadcast(addresses), rows["to_address"] == addresses["_scam"], "left")
-        wei = F.col("wei")
     else:
         base = (rows.groupBy("to_address", MONTH).agg(F.sum("wei").alias("wei"))
                 .join(addresses, F.col("to_address") == addresses["_scam"], "left"))
-        wei = F.col("wei")
+    wei = F.col("wei")
     agg = base.groupBy(MONTH).agg(
         F.sum(wei).alias("total_wei"),
         F.coalesce(F.sum(F.when(F.col("_scam").isNotNull(), wei)), F.lit(0).cast("decimal(38,0)"))
