@@ -40,14 +40,14 @@ def top_miners_by_block_count(blocks: DataFrame, k: int = 10) -> DataFrame:
 def miner_monthly_blocks(blocks: DataFrame) -> DataFrame:
     """`miner, month, block_count, total_size, block_share` with the share of the month's rows.
 
-    Month totals come from the per-miner aggregate itself and are broadcast
-    back: there is one per calendar month, so their number is bounded by the
-    time span, not by the data.
+    Month totals come from the per-miner aggregate itself (its shuffle is
+    reused) and are joined back; adaptive execution broadcasts them once their
+    measured size is known to be small, which it is for any real time span.
     """
     per_miner = (dated(blocks, "timestamp").groupBy("miner", MONTH)
                  .agg(row_count().alias("block_count"), total_size().alias("total_size")))
     per_month = per_miner.groupBy(MONTH).agg(F.sum("block_count").alias("_month_blocks"))
-    joined = per_miner.join(F.broadcast(per_month), MONTH)
+    joined = per_miner.join(per_month, MONTH)
     return joined.select("miner", month_label(MONTH).alias("month"), "block_count", "total_size",
                          ratio("block_count", "_month_blocks").alias("block_share"))
 
