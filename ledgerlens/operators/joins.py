@@ -32,6 +32,8 @@ def fits_broadcast(listing: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> b
         return False
     key = (listing.semanticHash(), tuple(sorted(listing.inputFiles())), limit)
     if key not in _decisions:
+        if len(_decisions) >= 4096:
+            _decisions.clear()
         _decisions[key] = listing.limit(limit + 1).count() <= limit
     return _decisions[key]
 

@@ -102,3 +102,14 @@ def test_s3a_options():
         "spark.hadoop.fs.s3a.connection.ssl.enabled": "false",
     }
     assert s3a_path("ledger/", "/exports/transactions.csv") == "s3a://ledger/exports/transactions.csv"
+
+
+def test_raw_export_files_read_as_lines(spark, tmp_path):
+    # A made-up two-line export file with a header.
+    path = tmp_path / "contracts.csv"
+    path.write_text("address,bytecode,function_sighashes,is_erc20,is_erc721,block_number\n"
+                    "0xabc,0x6060,,false,false,1\n")
+    from ledgerlens.sources import parse_contract_lines, read_export_files
+    lines = read_export_files(spark, str(path), "contracts")
+    assert lines.columns == ["source", "file", "line_no", "line"]
+    assert sorted(r["address"] for r in parse_contract_lines(lines).collect()) == ["0xabc", "address"]
