@@ -9,7 +9,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ledgerlens.plans import jobs
 from ledgerlens.sinks import run_folder, write_csv, write_json, write_positional_array
-from ledgerlens.sources import read_csv_result, read_json_result, read_positional_records
+from ledgerlens.sources import (
+    parse_contract_lines,
+    read_csv_result,
+    read_export_files,
+    read_json_result,
+    read_positional_records,
+)
 from ledgerlens.sources.object_store import s3a_options, s3a_path
 from ledgerlens.sources.tables import read_export_lines
 from tests.compare import assert_same_rows
@@ -109,7 +115,6 @@ def test_raw_export_files_read_as_lines(spark, tmp_path):
     path = tmp_path / "contracts.csv"
     path.write_text("address,bytecode,function_sighashes,is_erc20,is_erc721,block_number\n"
                     "0xabc,0x6060,,false,false,1\n")
-    from ledgerlens.sources import parse_contract_lines, read_export_files
     lines = read_export_files(spark, str(path), "contracts")
     assert lines.columns == ["source", "file", "line_no", "line"]
     assert sorted(r["address"] for r in parse_contract_lines(lines).collect()) == ["0xabc", "address"]
