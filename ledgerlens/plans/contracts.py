@@ -53,7 +53,7 @@ def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10, dis
     """`address, total_wei` of the `k` contract rows (or addresses, when `distinct`) that received most wei.
 
     Without `distinct` every contracts row of an address is its own result
-    row, as the original job's inner join gives. Ties go to the smaller address.
+    row, as an inner join with the contracts table gives. Ties go to the smaller address.
     """
     rows = usable(tx).where(F.col("to_address").isNotNull())
     lst, small = _listing(contracts, broadcast_limit)

@@ -53,7 +53,7 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def positional_record(key: str, values: list[str]) -> F.Column:
-    """JSON text `[key, [v1, v2, ...]]` of one row, the original jobs' record shape."""
+    """JSON text `[key, [v1, v2, ...]]` of one row, the positional record shape."""
     key_json = F.regexp_extract(F.to_json(F.array(F.col(key))), r"^\[(.*)\]$", 1)
     value_json = F.to_json(F.array(*[F.col(v) for v in values]))
     return F.concat(F.lit("["), key_json, F.lit(","), value_json, F.lit("]"))
@@ -62,7 +62,7 @@ def positional_record(key: str, values: list[str]) -> F.Column:
 def write_positional_array(df: DataFrame, path: str, key: str, values: list[str]) -> str:
     """Saves a small keyed result as one JSON array of `[key, [values...]]` records.
 
-    This is the original jobs' save format, one text per result, so it suits
+    This is the compact positional format, one text per result, so it suits
     results bounded by their key, such as one row per month. Records are
     sorted by their text so the file is reproducible.
     """

@@ -4,7 +4,7 @@ An export line is comma-separated text with no quoting rules: a quoted comma
 adds a field, and empty fields stay `''`. A line is kept when it has exactly
 its source's field count and its integer fields parse (see `schemas.LAYOUTS`).
 Headers with the right field count and no integer check (contracts, scams)
-are kept, as the original jobs keep them.
+are kept: a field count alone cannot tell them from data.
 
 Lines come as a DataFrame of `source, file, line_no, line`, either the
 `export_lines` table or `read_export_files` over raw text files. Splitting is

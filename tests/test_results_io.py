@@ -62,7 +62,7 @@ def test_positional_array_round_trip(spark, tmp_path):
 
 
 def test_positional_records_keep_signs_and_exponents(spark, tmp_path):
-    # A saved result in the original jobs' shape, written by hand for the test.
+    # A saved positional result, written by hand for the test.
     saved = tmp_path / "saved"
     saved.mkdir()
     (saved / "part-0.txt").write_text('[["2017-05", ["Phishing", 9e-05, 1]], ["2017-06", ["Fake ICO", -1.25E+3, 30]]]')
