@@ -67,17 +67,22 @@ def monthly_block_stats(blocks: DataFrame) -> DataFrame:
 def competing_blocks(blocks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`number, hash_count, miner_count` for block numbers exported with two or more hashes.
 
-    A first aggregate per number keeps its smallest and largest hash; the
+    Distinct (number, hash) pairs are a keys-only hash aggregate whose
     map-side partial aggregate collapses repeated rows of one block, however
-    many. Numbers whose two hashes differ are the competing ones, and only
-    their rows are read again for the exact distinct counts.
+    many; counting them per number gives the exact hash count. Only the rows
+    of the competing numbers, a small share, are read again for their
+    distinct miners.
     """
-    per_number = blocks.groupBy("number").agg(F.min("hash").alias("_lo"), F.max("hash").alias("_hi"))
-    competing = materialize(per_number.where(F.col("_lo") != F.col("_hi")).select("number"))
-    if fits_broadcast(competing, broadcast_limit):
-        competing = F.broadcast(competing)
-    rows = blocks.select("number", "hash", "miner")
-    return (rows.join(competing, rows["number"].eqNullSafe(competing["number"]), "left_semi")
-            .groupBy("number")
-            .agg(F.count_distinct("hash").alias("hash_count"),
-                 F.count_distinct("miner").alias("miner_count")))
+    hashes = (blocks.where(F.col("hash").isNotNull()).select("number", "hash").distinct()
+              .groupBy("number").agg(row_count().alias("hash_count"))
+              .where(F.col("hash_count") >= 2))
+    competing = materialize(hashes)
+    keys = competing.select("number")
+    if fits_broadcast(keys, broadcast_limit):
+        keys = F.broadcast(keys)
+    rows = blocks.select("number", "miner")
+    miners = (rows.join(keys, rows["number"].eqNullSafe(keys["number"]), "left_semi")
+              .groupBy("number").agg(F.count_distinct("miner").alias("miner_count")))
+    return (competing.join(miners, competing["number"].eqNullSafe(miners["number"]), "left")
+            .select(competing["number"], "hash_count",
+                    F.coalesce(F.col("miner_count"), F.lit(0)).cast("bigint").alias("miner_count")))
