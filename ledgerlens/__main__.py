@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="new folder for the result")
     parser.add_argument("--format", choices=sorted(WRITERS), default="parquet")
     parser.add_argument("--list", action="store_true", help="print the query names and exit")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(query_names()))
@@ -43,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in query_names():
         parser.error(f"unknown query {args.query!r}")
     existing = SparkSession.getActiveSession()
-    builder = SparkSession.builder.appName(f"ledgerlens-{args.query}")
+    builder = (SparkSession.builder.appName(f"ledgerlens-{args.query}")
+               .config("spark.ui.enabled", str(args.ui).lower()))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
