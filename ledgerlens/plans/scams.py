@@ -171,8 +171,14 @@ def unpaid_scams(tx: DataFrame, scams: DataFrame,
     addresses = reg.select("address").distinct()
     small = fits_broadcast(reg, broadcast_limit)
     received = dated(tx).where(F.col("to_address").isNotNull()).select("to_address")
-    hit = received.join(F.broadcast(addresses) if small else addresses,
-                        received["to_address"] == addresses["address"], "left_semi").distinct()
+    if small:
+        # Only the listed addresses that received something leave the map side.
+        hit = received.join(F.broadcast(addresses), received["to_address"] == addresses["address"],
+                            "left_semi").distinct()
+    else:
+        # Distinct recipients first, so a hot address is one row per task before the join.
+        recipients = received.distinct()
+        hit = recipients.join(addresses, recipients["to_address"] == addresses["address"], "left_semi")
     paid = reg.join(hit, reg["address"] == hit["to_address"], "left_semi").select("scam_id").distinct()
     listed = reg.groupBy("scam_id").agg(F.count_distinct("address").alias("address_count"))
     return listed.join(paid, "scam_id", "left_anti")
