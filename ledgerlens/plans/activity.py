@@ -7,10 +7,13 @@ a hot recipient or a busy month never lands whole in one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label, ratio, row_count
+from ledgerlens.functions.columns import SECONDS_PER_DAY
 from ledgerlens.operators import heavy_hitters, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
 
@@ -153,17 +156,27 @@ def reciprocal_pairs(tx: DataFrame) -> DataFrame:
     return pairs.where((F.col("a_to_b_count") > 0) & (F.col("b_to_a_count") > 0))
 
 
-def daily_activity(tx: DataFrame) -> DataFrame:
+def daily_activity(tx: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """`day, tx_count, total_wei, avg_gas_price` per UTC day of dated transactions.
 
     `total_wei` sums usable values (0 when none); `avg_gas_price` is the exact
-    mean over rows with a gas price. Filter the result by day to study a
-    window around an event such as a chain fork.
+    mean over rows with a gas price. `first_day` and `last_day` (inclusive)
+    restrict the result to a window, for example around a chain fork; they
+    are turned into epoch-second bounds on `block_timestamp`, so the range is
+    pushed into the Parquet scan and skips row groups outside it.
     """
-    rows = with_wei(tx).withColumn(
-        "day", F.date_from_unix_date(F.floor(F.col("block_timestamp") / F.lit(86400)).try_cast("int")))
-    agg = rows.groupBy("day").agg(
+    rows = tx
+    if first_day is not None:
+        rows = rows.where(F.col("block_timestamp") >= _epoch(first_day))
+    if last_day is not None:
+        rows = rows.where(F.col("block_timestamp") < _epoch(last_day) + SECONDS_PER_DAY)
+    rows = with_wei(rows).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("block_timestamp") / F.lit(SECONDS_PER_DAY)).try_cast("int")))
+    return rows.groupBy("day").agg(
         row_count().alias("tx_count"),
         F.coalesce(F.sum("wei"), F.lit(0).cast("decimal(38,0)")).alias("total_wei"),
         ratio(F.sum(F.col("gas_price").cast("decimal(38,0)")), F.count("gas_price")).alias("avg_gas_price"))
-    return agg
+
+
+def _epoch(day: date) -> int:
+    return (day - date(1970, 1, 1)).days * SECONDS_PER_DAY

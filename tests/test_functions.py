@@ -58,3 +58,20 @@ def test_ratio_and_scaling(spark):
     df = spark.createDataFrame([(Decimal("150000000000000000000"), 3, 0)], "t decimal(38,0), n long, z long")
     row = df.select(ratio("t", "n").alias("r"), ratio("t", "z").alias("zero"), scaled("t").alias("s")).first()
     assert row["r"] == 5e19 and row["zero"] is None and row["s"] == 1.5
+
+
+def test_daily_window_is_pushed_into_the_scan(spark):
+    from ledgerlens.plans.activity import daily_activity
+    from ledgerlens.sources.tables import read_transactions
+    from tests.compare import plan_text
+    from tests.conftest import data_dir
+
+    tx = read_transactions(spark, data_dir("sf0.01"))
+    whole = {r["day"]: r for r in daily_activity(tx).collect()}
+    busiest = max(whole, key=lambda d: (whole[d]["tx_count"], d))
+    first, last = busiest - dt.timedelta(days=3), busiest + dt.timedelta(days=3)
+    window = daily_activity(tx, first, last)
+    assert "GreaterThanOrEqual(block_timestamp," in plan_text(window)
+    got = {r["day"]: r for r in window.collect()}
+    assert busiest in got
+    assert got == {d: r for d, r in whole.items() if first <= d <= last}
