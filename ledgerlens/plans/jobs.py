@@ -175,7 +175,9 @@ def ledger_ingest_job(lines: DataFrame, out_root: str, started: datetime | None
     """Parses every source once into a typed Parquet table; returns `source, lines_read, rows_kept`.
 
     Nothing is deduplicated. `rows_kept` is counted from the written tables,
-    which Parquet answers from its footers.
+    which Parquet answers from its footers. Each source's pass filters on
+    `source`; the filter is pushed into the scan, so when lines are stored
+    partitioned or sorted by source each pass reads only its own lines.
     """
     spark = lines.sparkSession
     folder = run_folder(out_root, "ledger_ingest_job", started)

@@ -17,6 +17,7 @@ from ledgerlens.sources.tables import (
     read_scams,
     read_table,
     read_transactions,
+    register_views,
     table_path,
 )
 
@@ -37,5 +38,6 @@ __all__ = [
     "read_scams",
     "read_table",
     "read_transactions",
+    "register_views",
     "table_path",
 ]

@@ -58,3 +58,10 @@ def read_scams(spark: SparkSession, root: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_lines")
+
+
+def register_views(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(TABLE_SCHEMAS)) -> list[str]:
+    """Registers each table of the ledger folder as a temporary view of the same name, for Spark SQL."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)

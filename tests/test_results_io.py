@@ -118,3 +118,11 @@ def test_raw_export_files_read_as_lines(spark, tmp_path):
     lines = read_export_files(spark, str(path), "contracts")
     assert lines.columns == ["source", "file", "line_no", "line"]
     assert sorted(r["address"] for r in parse_contract_lines(lines).collect()) == ["0xabc", "address"]
+
+
+def test_register_views(spark):
+    from ledgerlens.sources import register_views
+
+    names = register_views(spark, data_dir("sf0.001"))
+    assert "transactions" in names
+    assert spark.sql("SELECT count(*) AS n FROM blocks").first()["n"] > 0
