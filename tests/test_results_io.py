@@ -15,6 +15,7 @@ from ledgerlens.sources import (
     read_export_files,
     read_json_result,
     read_positional_records,
+    register_views,
 )
 from ledgerlens.sources.object_store import s3a_options, s3a_path
 from ledgerlens.sources.tables import read_export_lines
@@ -121,8 +122,6 @@ def test_raw_export_files_read_as_lines(spark, tmp_path):
 
 
 def test_register_views(spark):
-    from ledgerlens.sources import register_views
-
     names = register_views(spark, data_dir("sf0.001"))
     assert "transactions" in names
     assert spark.sql("SELECT count(*) AS n FROM blocks").first()["n"] > 0
