@@ -26,7 +26,7 @@ from tests.conftest import data_dir
 
 def _in_two_legs(rows, landing, run):
     seq = rows.withColumn("_seq", F.monotonically_increasing_id())
-    cut = seq.approxQuantile("_seq", [0.5], 0.0)[0]
+    cut = seq.approxQuantile("_seq", [0.5], 0.01)[0]
     result = None
     for i, leg in enumerate([seq.where(F.col("_seq") <= cut), seq.where(F.col("_seq") > cut)]):
         leg.repartitionByRange(3, "_seq").drop("_seq").write.parquet(f"{landing}/leg{i}")
