@@ -7,7 +7,7 @@ from ledgerlens.streaming.aggregates import (
     stream_monthly_tx_count,
     stream_scam_receipts,
 )
-from ledgerlens.streaming.changelog import read_current, run_available
+from ledgerlens.streaming.changelog import read_current, read_summed, run_available, run_available_batches
 from ledgerlens.streaming.ingest import ingest_transaction_files, read_ingested
 
 __all__ = [
@@ -15,7 +15,9 @@ __all__ = [
     "read_current",
     "read_ingested",
     "read_landing",
+    "read_summed",
     "run_available",
+    "run_available_batches",
     "stream_contract_gas_monthly",
     "stream_miner_totals",
     "stream_monthly_tx_count",

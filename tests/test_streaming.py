@@ -79,3 +79,11 @@ def test_ingest_is_exactly_once_across_restarts(spark, odd, tmp_path):
     # A further run with nothing new must not add rows.
     ingest_transaction_files(spark, f"{landing}/*", table, checkpoint)
     assert_same_rows(read_ingested(spark, table).collect(), parse_transaction_lines(odd["lines"]).collect())
+
+
+def test_nothing_landed_yet_gives_an_empty_table(spark, odd, tmp_path):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    assert stream_monthly_tx_count(spark, f"{landing}/*", str(tmp_path / "s1")).collect() == []
+    assert stream_contract_gas_monthly(spark, f"{landing}/*", odd["contracts"], str(tmp_path / "s2"),
+                                       broadcast_limit=0).collect() == []
