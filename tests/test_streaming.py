@@ -48,9 +48,11 @@ def test_monthly_tx_count(spark, odd, tmp_path):
     assert_same_rows(got.collect(), activity.monthly_tx_count(odd["tx"]).collect())
 
 
-def test_scam_receipts(spark, odd, tmp_path):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_scam_receipts(spark, odd, tmp_path, limit):
     got = _in_two_legs(odd["tx"], tmp_path / "in",
-                       lambda landing: stream_scam_receipts(spark, landing, odd["scams"], str(tmp_path / "state")))
+                       lambda landing: stream_scam_receipts(spark, landing, odd["scams"], str(tmp_path / "state"),
+                                                            broadcast_limit=limit))
     assert_same_rows(got.collect(), scams.scam_monthly_by_category(odd["tx"], odd["scams"]).collect())
 
 
