@@ -16,6 +16,7 @@ from ledgerlens.functions import month_label, ratio, row_count
 from ledgerlens.functions.columns import SECONDS_PER_DAY
 from ledgerlens.operators import heavy_hitters, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
+from ledgerlens.session import materialize
 
 
 def monthly_tx_count(tx: DataFrame) -> DataFrame:
@@ -87,23 +88,43 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     return labelled(agg, "senders", "recipients")
 
 
-# DataSketches HLL with 2^14 buckets: relative standard error about 0.8%, and
-# exact (list and set modes) for small months.
+# DataSketches HLL with 2^14 buckets: relative standard error about 0.8%.
 HLL_LG_K = 14
+# Months whose estimate is at most this many recipients are recounted exactly.
+EXACT_BELOW = 1000
 
 
-def approx_monthly_distinct_recipients(tx: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+def approx_monthly_distinct_recipients(tx: DataFrame, lg_config_k: int = HLL_LG_K,
+                                       exact_below: int = EXACT_BELOW) -> DataFrame:
     """`month, tx_count, est_recipients`: exact rows and a mergeable HLL estimate of distinct recipients.
 
     Sketches are merged across tasks, so only one sketch per month and task is
     shuffled. The sketch skips empty strings, so every address is prefixed
     with one character first: '' still counts as a recipient, NULL does not.
+    Small months are recounted exactly (a sketch is exact for them only with
+    high probability): their epoch-second ranges are pushed into the scan, so
+    the second pass reads only their row groups when rows are stored in time
+    order.
     """
     keyed = F.concat(F.lit("@"), F.col("to_address"))
-    agg = (dated(tx).groupBy(MONTH)
-           .agg(row_count().alias("tx_count"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).alias("est_recipients")))
-    return labelled(agg, "tx_count", "est_recipients")
+    estimates = materialize(
+        dated(tx).groupBy(MONTH)
+        .agg(row_count().alias("tx_count"),
+             F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).alias("est_recipients")))
+    small = [r[MONTH] for r in estimates.where(F.col("est_recipients") <= exact_below).select(MONTH).collect()]
+    if small:
+        in_small_month = None
+        for month in small:
+            start = _epoch(month)
+            end = _epoch(date(month.year + month.month // 12, month.month % 12 + 1, 1))
+            cond = (F.col("block_timestamp") >= start) & (F.col("block_timestamp") < end)
+            in_small_month = cond if in_small_month is None else in_small_month | cond
+        exact = (dated(tx.where(in_small_month)).where(F.col("to_address").isNotNull())
+                 .select(MONTH, "to_address").distinct()
+                 .groupBy(MONTH).agg(row_count().alias("_exact")))
+        estimates = (estimates.join(exact, MONTH, "left")
+                     .withColumn("est_recipients", F.coalesce("_exact", "est_recipients")))
+    return labelled(estimates, "tx_count", "est_recipients")
 
 
 # Greenwald-Khanna accuracy: rank error at most tx_count / 10000.
