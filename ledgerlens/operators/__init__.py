@@ -1,13 +1,14 @@
 """Reusable operators: size-checked address matching, rankings and heavy hitters."""
 
 from ledgerlens.operators.frequent import frequent_item_summary, heavy_hitters
-from ledgerlens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, listings, maybe_broadcast
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, has_at_most, listings, maybe_broadcast
 from ledgerlens.operators.topk import top_k, top_k_per_group
 
 __all__ = [
     "DEFAULT_BROADCAST_ROWS",
     "fits_broadcast",
     "frequent_item_summary",
+    "has_at_most",
     "heavy_hitters",
     "listings",
     "maybe_broadcast",

@@ -21,6 +21,11 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 _decisions: dict[tuple, bool] = {}
 
 
+def has_at_most(df: DataFrame, limit: int) -> bool:
+    """True when `df` has at most `limit` rows; reads no more than `limit + 1` of them."""
+    return limit >= 0 and df.limit(limit + 1).count() <= limit
+
+
 def fits_broadcast(listing: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when `listing` has at most `limit` rows; reads no more than `limit + 1` of them.
 
@@ -34,7 +39,7 @@ def fits_broadcast(listing: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> b
     if key not in _decisions:
         if len(_decisions) >= 4096:
             _decisions.clear()
-        _decisions[key] = listing.limit(limit + 1).count() <= limit
+        _decisions[key] = has_at_most(listing, limit)
     return _decisions[key]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlens.plans import jobs
@@ -125,3 +126,9 @@ def test_register_views(spark):
     names = register_views(spark, data_dir("sf0.001"))
     assert "transactions" in names
     assert spark.sql("SELECT count(*) AS n FROM blocks").first()["n"] > 0
+
+
+def test_positional_array_refuses_large_results(spark, tmp_path):
+    df = spark.range(11).selectExpr("cast(id as string) as month", "id as n")
+    with pytest.raises(ValueError):
+        write_positional_array(df, f"{tmp_path}/out", "month", ["n"], max_records=10)
