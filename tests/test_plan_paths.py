@@ -19,13 +19,14 @@ CONTRACT_QUERIES = [
     contracts.monthly_contract_gas, contracts.monthly_contract_gas_distinct,
     contracts.monthly_contract_share, contracts.top_contracts_by_gas, contracts.top_contracts_by_tx_count,
     contracts.top_contracts_by_value_per_month, contracts.idle_contracts, contracts.monthly_ledger_summary,
+    contracts.token_contract_monthly, contracts.bytecode_clone_families,
 ]
 SCAM_QUERIES = [
     scams.scam_transactions, scams.scam_monthly_by_category, scams.scam_totals_by_id,
     scams.top_scams_by_average, scams.most_lucrative_scam, scams.scam_categories,
     scams.scam_category_series, scams.scam_address_totals, scams.scam_activity_span,
     scams.scam_category_totals, scams.unpaid_scams, scams.scam_victim_counts, scams.monthly_scam_share,
-    scams.scam_category_pivot,
+    scams.scam_category_pivot, scams.scam_status_receipts,
 ]
 
 
