@@ -81,6 +81,8 @@ def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, epsilon: float
     """
     from ledgerlens.session import materialize
 
+    if not 0 < epsilon < share <= 1:
+        raise ValueError(f"need 0 < epsilon < share <= 1, got epsilon={epsilon}, share={share}")
     summary = materialize(frequent_item_summary(df, item, epsilon))
     totals = summary.where(F.col("is_total")).agg(F.sum("est_count")).first()[0]
     n = int(totals or 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from ledgerlens.operators import frequent_item_summary, heavy_hitters
 
 
@@ -35,3 +36,9 @@ def test_summary_total_is_exact(spark):
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
     summary = frequent_item_summary(df, "item", 0.001).collect()
     assert sum(r["est_count"] for r in summary if r["is_total"]) == len(items)
+
+
+def test_heavy_hitters_rejects_an_error_bound_above_the_share(spark):
+    df = spark.createDataFrame([("a",)], "item string")
+    with pytest.raises(ValueError):
+        heavy_hitters(df, "item", share=0.01, epsilon=0.02)
