@@ -86,3 +86,29 @@ def competing_blocks(blocks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST
     return (competing.join(miners, competing["number"].eqNullSafe(miners["number"]), "left")
             .select(competing["number"], "hash_count",
                     F.coalesce(F.col("miner_count"), F.lit(0)).cast("bigint").alias("miner_count")))
+
+
+def miner_concentration(blocks: DataFrame) -> DataFrame:
+    """`month, miners, top_share, hhi`: how concentrated block production is per UTC month.
+
+    Shares are each miner's block rows over the month's rows; `hhi` is the
+    Herfindahl-Hirschman index, the sum of squared shares (1.0 for a single
+    miner). Built on the per-miner monthly counts, so a month is one small
+    aggregate over at most one row per miner.
+    """
+    shares = miner_monthly_blocks(blocks)
+    return (shares.groupBy("month")
+            .agg(row_count().alias("miners"), F.max("block_share").alias("top_share"),
+                 F.sum(F.col("block_share") * F.col("block_share")).alias("hhi")))
+
+
+def block_fullness_monthly(blocks: DataFrame) -> DataFrame:
+    """`month, block_count, avg_fullness`: mean share of the gas limit that blocks used, per UTC month.
+
+    Fullness is gas_used / gas_limit per block row (rows with a zero limit are
+    left out of the mean); repeated and orphaned rows count each time.
+    """
+    fullness = F.try_divide(F.col("gas_used").cast("double"), F.col("gas_limit").cast("double"))
+    agg = (dated(blocks, "timestamp").groupBy(MONTH)
+           .agg(row_count().alias("block_count"), F.avg(fullness).alias("avg_fullness")))
+    return labelled(agg, "block_count", "avg_fullness")

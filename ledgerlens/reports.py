@@ -329,3 +329,11 @@ def bytecode_clone_families(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_activity(read_transactions(spark, root))
+
+
+def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return miners.miner_concentration(read_blocks(spark, root))
+
+
+def block_fullness_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return miners.block_fullness_monthly(read_blocks(spark, root))
