@@ -201,3 +201,14 @@ def daily_activity(tx: DataFrame, first_day: date | None = None, last_day: date
 
 def _epoch(day: date) -> int:
     return (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
+
+
+def top_deployers(tx: DataFrame, k: int = 10) -> DataFrame:
+    """`from_address, creation_count, total_gas` of the `k` senders that created the most contracts.
+
+    A creation is a dated row with a NULL recipient; ties go to the smaller address.
+    """
+    creations = (dated(tx).where(F.col("to_address").isNull())
+                 .groupBy("from_address").agg(row_count().alias("creation_count"),
+                                              F.sum("gas").alias("total_gas")))
+    return top_k(creations, k, F.col("creation_count").desc(), F.col("from_address").asc())

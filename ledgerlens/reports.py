@@ -337,3 +337,7 @@ def miner_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def block_fullness_monthly(spark: SparkSession, root: str) -> DataFrame:
     return miners.block_fullness_monthly(read_blocks(spark, root))
+
+
+def top_deployers(spark: SparkSession, root: str) -> DataFrame:
+    return activity.top_deployers(read_transactions(spark, root))
