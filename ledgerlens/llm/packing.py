@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.spread import gapless_rank
-from ledgerlens.llm.tokens import PieceEncoder
+from ledgerlens.llm.tokens import shared_encoder
 from ledgerlens.session import materialize
 
 # A pattern: how many sequences share it, and their content as (length, pieces of it) in order.
@@ -147,7 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     kind = pa.schema([("row", pa.int32()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for batch in batches:
             found = []
             for row, ids in enumerate(encoder.encode(t.as_py() for t in batch.column(1))):

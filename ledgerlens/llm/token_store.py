@@ -23,9 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import PieceEncoder
+from ledgerlens.llm.tokens import shared_encoder
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 250_000
 BLOCKS = ("part int, first_start long, doc_ids array<long>, n_tokens array<int>, ends array<int>, "
           "width int, dictionary string, frames binary")
 
@@ -53,17 +53,17 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    width = 2 if PieceEncoder(tokenizer_path).tokenizer.get_vocab_size() <= 65_536 and end_id < 65_536 else 4
+    width = 2 if shared_encoder(tokenizer_path).tokenizer.get_vocab_size() <= 65_536 and end_id < 65_536 else 4
 
     sample = (docs.where(F.char_length("text") <= sample_chars).orderBy(F.xxhash64("id"), "text")
               .limit(sample_docs).select("text").collect())
-    arrays = [ids.astype(f"<u{width}").tobytes() for ids in PieceEncoder(tokenizer_path).encode(r["text"] for r in sample)]
+    arrays = [ids.astype(f"<u{width}").tobytes() for ids in shared_encoder(tokenizer_path).encode(r["text"] for r in sample)]
     dictionary = train_dictionary([a for a in arrays if a])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
     def write_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compressor = PieceEncoder(tokenizer_path), _compressor(dictionary, level)
+        encoder, compressor = shared_encoder(tokenizer_path), _compressor(dictionary, level)
         schema = pa.schema([("part", pa.int32()), ("first_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("n_tokens", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())), ("width", pa.int32()),
                             ("dictionary", pa.string()), ("frames", pa.binary())])
@@ -112,7 +112,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 if row["dictionary"] != digest:
                     raise ValueError(f"a block of {path} was written with dictionary {row['dictionary']}")
                 counts, ends, frames = np.array(row["n_tokens"], np.int64), row["ends"], memoryview(row["frames"])

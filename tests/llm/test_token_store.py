@@ -12,9 +12,9 @@ from ledgerlens.session import work_folder
 from tests.llm.conftest import odd_rows
 
 
-@pytest.mark.parametrize("max_cached", [2_000_000, 1])
+@pytest.mark.parametrize("max_cached", [600_000, 3])
 def test_pieces_give_the_ids_of_the_whole_text(tokenizer_path, max_cached):
-    texts = [r[1] or "" for r in odd_rows()] + ["á ́b ΑΣ Σ\tx\x1cy\x85z  '  s 's", "don't\n\nI'll <|startoftext|>x"]
+    texts = [r[1] or "" for r in odd_rows()] + ["á ́b ΑΣ Σ\tx\x1cy\x85z  '  s 's", "don't\n\nI'll <|startoftext|>x", "A <|ENDOFTEXT|> B", "İI ŞSſK"]
     plain = Tokenizer.from_file(tokenizer_path)
     encoder = PieceEncoder(tokenizer_path, max_cached)
     for text, ids in zip(texts, encoder.encode(texts, group_chars=100), strict=True):
