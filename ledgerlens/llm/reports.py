@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.exact_dedup import exact_duplicates
+from ledgerlens.llm.html_text import extract_text
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.quality import select_quality
+from ledgerlens.llm.secret_scan import find_secrets, joined_spans
 from ledgerlens.llm.sharding import shard_documents
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.token_store import read_token_store, write_token_store
@@ -49,3 +53,30 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of up to 4096 tokens."""
     return pack_documents(documents(spark, root), word_tokenizer(), capacity=4096, end_id=1)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents importance resampling keeps, with their weights."""
+    return select_quality(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of all pages."""
+    return extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def document_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return benchmark_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = find_secrets(documents(spark, root))
+    base = F.filter("spans", lambda s: s["kind"] != "tagged")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined_spans(base).cast("binary"), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"))

@@ -46,3 +46,13 @@ def keep_only(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFr
     """The rows of `docs` whose id is in the one column of `ids`; a null id matches a null id."""
     wanted = ids.toDF("_wanted")
     return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_wanted"]), "left_semi")
+
+
+def sample_rows(rows: DataFrame, most: int, id_col: str) -> list:
+    """At most `most` rows, picked by a hash of their id, so a row's place or neighbours don't matter.
+
+    Only about as many rows as asked for leave the tasks, whatever the table's size.
+    """
+    share = min(1.0, 1.2 * most / max(rows.count(), 1) + 1e-9)
+    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(2**40))
+    return rows.where(draw <= int(share * 2**40)).orderBy(draw, *rows.columns).limit(most).collect()

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.spread import sample_rows
 from ledgerlens.llm.tokens import shared_encoder
 
 BLOCK_BYTES = 250_000
@@ -55,8 +56,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     width = 2 if shared_encoder(tokenizer_path).tokenizer.get_vocab_size() <= 65_536 and end_id < 65_536 else 4
 
-    sample = (docs.where(F.char_length("text") <= sample_chars).orderBy(F.xxhash64("id"), "text")
-              .limit(sample_docs).select("text").collect())
+    sample = sample_rows(docs.where(F.char_length("text") <= sample_chars), sample_docs, "id")
     arrays = [ids.astype(f"<u{width}").tobytes() for ids in shared_encoder(tokenizer_path).encode(r["text"] for r in sample)]
     dictionary = train_dictionary([a for a in arrays if a])
     digest = hashlib.sha256(dictionary).hexdigest()
