@@ -140,7 +140,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     text). The latent space is fitted on all items and about `sample_docs`
     documents picked by a hash of their text; word counts and search cover all
     documents in full. The answer is `answer_col` or, without it, the item's
-    three rarest words; over half of its words must be there.
+    five rarest words that the corpus has; over half of its words must be there.
 
     Null and blank texts and items match nothing. Rows that repeat are all
     reported, null ids too. A benchmark of over `most_items` items is refused,
@@ -161,6 +161,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     frequency, n_docs = term_frequencies(rows, vocabulary)
     weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
+    weights[frequency == 0] = 0  # words that no document has can match nothing
     weights[weights < LEAST_WEIGHT * weights.max()] = 0
     numbered = [[vocabulary[w] for w in item] for item in words]
     vectors = np.zeros((len(found), len(vocabulary)))
@@ -173,7 +174,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     targets = (targets / np.linalg.norm(targets, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
     table = (latent * weights[:, None]).astype(np.float32)
     weightless = np.append(weights == 0, True)
-    answers = [[vocabulary.get(plain(w), -2) for w in r["answer"].split()] if r["answer"] else sorted(set(item), key=lambda t: (-weights[t], t))[:3]
+    answers = [[vocabulary.get(plain(w), -2) for w in r["answer"].split()] if r["answer"] else sorted(set(item), key=lambda t: (-weights[t], t))[:5]
                for r, item in zip(found, numbered)]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +186,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             cosines = latents @ targets.T / np.linalg.norm(latents, axis=1, keepdims=True).clip(1e-9)
             best: dict[int, tuple[float, float, int]] = {}
             for at, i in np.argwhere(cosines >= least_cosine).tolist():
-                item = numbered[i]
+                if not (item := numbered[i]):
+                    continue
                 start = max(0, at * PASSAGE // 2 - len(item))
                 near = all_terms[start:at * PASSAGE // 2 + PASSAGE + len(item)]
                 common = common_in_order(item, near) / len(item)

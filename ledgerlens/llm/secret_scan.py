@@ -22,8 +22,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
-SHAPE_BITS = 12
-SHAPES = 1 << SHAPE_BITS
+# The bits of a shape that belong together; each value of each group is a feature.
+SHAPE_FIELDS = ((0, 4), (4, 3), (7, 2), (9, 1), (10, 1), (11, 1), (12, 1))
+SHAPES = 1 << 13
+FEATURES = np.hstack([np.eye(1 << bits)[np.arange(SHAPES) >> first & (1 << bits) - 1] for first, bits in SHAPE_FIELDS])
 TEXT_KINDS = 8
 MAX_CACHED = 500_000
 
@@ -37,7 +39,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 class Shapes(dict):
-    """The shape of a word as a number: its length, kinds of characters, changes between them, and whether it names a secret."""
+    """The shape of a word as a number: its length, kinds of characters, changes between them, and marks of names, addresses and paths."""
 
     def __missing__(self, word: str) -> int:
         core = word.strip("\"'`,;.()[]{}<>|")
@@ -49,6 +51,7 @@ class Shapes(dict):
         shape |= ("=" in word or ":" in word) << 9
         shape |= bool(re.search("pass|secret|token|key|pwd|auth|cred", core[:80], re.I)) << 10
         shape |= (core.isalpha() and core.islower() or core.istitle()) << 11
+        shape |= any(c in core for c in "@/\\") << 12
         if len(self) < MAX_CACHED:
             self[word] = shape
         return shape
@@ -61,7 +64,7 @@ def text_kind(shapes: np.ndarray) -> int:
 
 
 class Field:
-    """Weights of the features per tag, and of one tag after another."""
+    """Scores per tag of a word's own and neighbouring shapes and of the kind of text, and of one tag after another."""
 
     def __init__(self):
         self.own, self.before, self.after = (np.zeros((SHAPES, 3)) for _ in range(3))
@@ -72,7 +75,7 @@ class Field:
         around = np.concatenate([[0], shapes, [0]])
         return self.own[shapes] + self.before[around[:-2]] + self.after[around[2:]] + self.text[kind]
 
-    def learn(self, samples: list[tuple[np.ndarray, int, np.ndarray]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-3) -> None:
+    def learn(self, samples: list[tuple[np.ndarray, int, np.ndarray]], rounds: int = 120, rate: float = 0.5, decay: float = 1e-5) -> None:
         """Fits the weights to (shapes, text kind, tags) by gradient ascent on the conditional likelihood (AdaGrad)."""
         if not samples:
             return
@@ -85,9 +88,11 @@ class Field:
         truth = np.eye(3)[tags] * real
         both = (real[:, 1:] * real[:, :-1])[..., None]
         true_turns = np.einsum("nta,ntb->ab", truth[:, :-1], truth[:, 1:])
-        parts = [self.own, self.before, self.after, self.text, self.turn]
+        weights = [np.zeros((FEATURES.shape[1], 3)) for _ in range(3)]
+        parts = [*weights, self.text, self.turn]
         seen = [np.full_like(p, 1e-6) for p in parts]
         for _ in range(rounds):
+            self.own, self.before, self.after = (FEATURES @ w for w in weights)
             score = (self.own[own] + self.before[before] + self.after[after] + self.text[kinds][:, None]) * real
             forward, backward = np.zeros_like(score), np.zeros_like(score)
             forward[:, 0] = score[:, 0]
@@ -101,15 +106,16 @@ class Field:
             off = truth - np.exp(forward + backward - total) * real
             pairs = forward[:, :-1, :, None] + self.turn + (score + backward)[:, 1:, None, :] - total[..., None]
             turns = true_turns - (np.exp(np.where(both, pairs, -np.inf))).sum(axis=(0, 1))
-            steps = [np.zeros_like(p) for p in parts]
-            for step, place in zip(steps, (own, before, after)):
+            by_shape = [np.zeros((SHAPES, 3)) for _ in range(3)]
+            for step, place in zip(by_shape, (own, before, after)):
                 np.add.at(step, place, off)
+            steps = [*(FEATURES.T @ s for s in by_shape), np.zeros_like(self.text), turns]
             np.add.at(steps[3], kinds, off.sum(axis=1))
-            steps[4] += turns
             for part, step, so_far in zip(parts, steps, seen):
                 step -= decay * part * len(samples)
                 so_far += step**2
                 part += rate * step / np.sqrt(so_far)
+        self.own, self.before, self.after = (FEATURES @ w for w in weights)
 
     def best_tags(self, scores: np.ndarray, first: int, last: int) -> list[int]:
         """Viterbi over words `first` to `last`; the words around them are outside, or the text ends."""
@@ -148,7 +154,7 @@ def words_of(text: str) -> list[str]:
 
 
 def training_samples(text: str, shapes: Shapes, around: int = 12) -> list[tuple[np.ndarray, int, np.ndarray]]:
-    """Stretches of `around` words on both sides of each known secret, and one from the text's middle, with their tags."""
+    """Stretches of `around` words on both sides of known secrets, of other words with digits, and of the middle, with their tags."""
     words = words_of(text)
     found = np.fromiter(map(shapes.__getitem__, words), np.int64, len(words))
     starts = np.cumsum([0, *(len(w) + 1 for w in words)])
@@ -159,8 +165,13 @@ def training_samples(text: str, shapes: Shapes, around: int = 12) -> list[tuple[
         if tags[b] == OUTSIDE:
             tags[b] = BEGIN
         centres.append(int(b))
+    odd = (found & 3 << 7 > 0) & (tags == OUTSIDE)
+    # Odd words beside the name of a secret may be secrets that no pattern knows: they are no counterexamples.
+    named = np.convolve(found & 1 << 10 > 0, [1, 1, 1])[:len(found)] > 0
+    centres += np.flatnonzero(odd & ~named)[:10].tolist()
     kind = text_kind(found)
-    return [(found[max(0, c - around):c + around], kind, tags[max(0, c - around):c + around]) for c in centres[:20]]
+    parts = [slice(max(0, c - around), c + around) for c in centres[:30]]
+    return [(found[p], kind, tags[p]) for p in parts if not (odd & named)[p].any()]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = 3000) -> DataFrame:
@@ -184,7 +195,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             for draw, text in zip(batch.column(0), batch.column(1)):
                 found = training_samples(text.as_py(), shapes)
-                yield pa.RecordBatch.from_arrays([pa.array([draw.as_py()] * len(found)), pa.array([s.tolist() for s, _, _ in found], pa.list_(pa.int64())),
+                yield pa.RecordBatch.from_arrays([pa.array([draw.as_py()] * len(found), pa.int64()), pa.array([s.tolist() for s, _, _ in found], pa.list_(pa.int64())),
                                                   pa.array([k for _, k, _ in found], pa.int32()), pa.array([t.tolist() for _, _, t in found], pa.list_(pa.int64()))],
                                                  names=["draw", "shapes", "kind", "tags"])
 
@@ -194,7 +205,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         | (F.col("draw") < int(min(1.0, 25 * train_docs / total) * 1_000_000)) & likely)
     drawn = picked.mapInArrow(samples, "draw long, shapes array<long>, kind int, tags array<long>")
     field = Field()
-    field.learn([(np.array(r["shapes"]), r["kind"], np.array(r["tags"])) for r in drawn.orderBy("draw", "shapes", "tags").limit(2 * train_docs).collect()])
+    field.learn([(np.array(r["shapes"]), r["kind"], np.array(r["tags"])) for r in drawn.orderBy("draw", "shapes", "tags").limit(4 * train_docs).collect()])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Shapes()
