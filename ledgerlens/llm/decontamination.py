@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,65 +25,103 @@ from ledgerlens.session import materialize
 PASSAGE = 32
 # Words with less than this share of the greatest weight add nothing to a vector.
 LEAST_WEIGHT = 0.15
-MAX_CACHED = 500_000
+# So many blocks of words are summed at once, which bounds a task's memory however long a text is.
+BLOCKS_AT_ONCE = 4096
 
+_PUNCTUATION = re.compile(r"[^\w\s]+")
 
-class Terms(dict):
-    """Numbers the words between spaces by the benchmark's vocabulary, case and punctuation aside; -1 for others."""
 
-    def __init__(self, vocabulary: dict[str, int]):
-        super().__init__()
-        self.vocabulary = vocabulary
+def plain_words(text: str | None) -> list[str]:
+    """The words between spaces, without case and punctuation."""
+    return _PUNCTUATION.sub("", text or "").lower().split()
 
-    def __missing__(self, word: str) -> int:
-        term = self.vocabulary.get(plain(word), -1)
-        if len(self) < MAX_CACHED:
-            self[word] = term
-        return term
 
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+def numbered_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """The column `id` and `terms`: all words of the column `text` as numbers, -1 for those the vocabulary lacks."""
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = (plain_words(text.as_py()) for text in batch.column("text"))
+            found = [np.fromiter(map(vocabulary.get, one, repeat(-1)), np.int32, len(one)) for one in words]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "terms"])
+
+    return docs.select("id", "text").mapInArrow(numbered, f"id {docs.schema['id'].dataType.simpleString()}, terms array<int>")
 
 
-def plain(word: str) -> str:
-    return re.sub(r"\W+", "", word).lower()
+def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of lists in one array, and where each list starts, with the end of the last."""
+    starts = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(zero_copy_only=False), starts - starts[0]
 
 
-def term_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
+def term_frequencies(numbered: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
     """In how many of all documents each term occurs, and the number of documents."""
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, found, n = Terms(vocabulary), np.zeros(len(vocabulary) + 1, np.int64), 0
+        found, n = np.zeros(n_terms + 1, np.int64), 0
         for batch in batches:
-            for text in batch.column(0):
-                found[np.unique(terms.of(text.as_py()))] += 1
+            terms, starts = flat(batch.column(0))
+            for a, b in zip(starts, starts[1:]):
+                found[np.unique(terms[a:b])] += 1
             n += batch.num_rows
         found[-1] = n  # the last place is that of -1, the unknown words
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
 
-    counts = docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = np.zeros(len(vocabulary) + 1, np.int64)
+    counts = numbered.select("terms").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = np.zeros(n_terms + 1, np.int64)
     for r in counts.collect():  # one row per term of the benchmark
         found[r["term"]] = r["n"]
     return found[:-1], int(found[-1])
 
 
-def sums_per_passage(terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per passage, the sum of its terms' rows; -1 is a word without one."""
-    half = PASSAGE // 2
-    padded = np.full(-(-max(len(terms), 1) // half) * half, -1)
-    padded[:len(terms)] = terms
-    used = np.flatnonzero(padded >= 0)
-    halves = np.zeros((len(padded) // half, rows.shape[1]), rows.dtype)
-    if len(used):
-        block = used // half
-        first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        halves[block[first]] = np.add.reduceat(rows[padded[used]], first, axis=0)
-    return halves[:-1] + halves[1:] if len(halves) > 1 else halves
+def sums_by(groups: np.ndarray, members: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Per group from 0 to n - 1, the sum of its members' rows; `groups` ascends."""
+    sums = np.zeros((n, rows.shape[1]), rows.dtype)
+    if len(groups):
+        first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        sums[groups[first]] = np.add.reduceat(rows[members], first, axis=0)
+    return sums
+
+
+class Blocks:
+    """The texts of a batch cut into blocks of `size` words; a block never spans two texts."""
+
+    def __init__(self, terms: np.ndarray, starts: np.ndarray, size: int, weighted: np.ndarray):
+        lengths = np.diff(starts)
+        self.size, counts = size, -(-lengths // size)
+        self.first = np.append(0, np.cumsum(counts))
+        self.row = np.repeat(np.arange(len(lengths)), counts)
+        used = np.flatnonzero(weighted[terms])  # -1, the unknown words, is the last place
+        row = np.searchsorted(starts, used, "right") - 1
+        self.terms, self.block = terms[used], self.first[row] + (used - starts[row]) // size
+
+    def slices(self, beyond: int = 0) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """First block, number of blocks, and the blocks (from 0) and terms of their weighted words; `beyond` blocks overlap."""
+        for a in range(0, len(self.row), BLOCKS_AT_ONCE):
+            n = BLOCKS_AT_ONCE + beyond
+            low, high = np.searchsorted(self.block, [a, a + n])
+            yield a, n, self.block[low:high] - a, self.terms[low:high]
 
 
-def latent_terms(sample: DataFrame, items: np.ndarray, weights: np.ndarray, vocabulary: dict[str, int], rank: int) -> np.ndarray:
+class Places:
+    """Finds whether a term occurs in a range of words, without reading the range."""
+
+    def __init__(self, terms: np.ndarray):
+        known = np.flatnonzero(terms >= 0)
+        self.width = len(terms) + 1
+        self.keys = np.append(np.sort(terms[known] * np.int64(self.width) + known), np.iinfo(np.int64).max)
+
+    def count(self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Per row of `wanted`, how many of its terms occur in words `low` to `high` - 1; negative terms never do."""
+        found = np.zeros(len(wanted), np.int64)
+        for term in wanted.T.astype(np.int64):
+            next_key = self.keys[np.searchsorted(self.keys, term * self.width + low)]
+            found += (term >= 0) & (next_key < term * self.width + high)
+        return found
+
+
+def latent_terms(sample: DataFrame, items: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
     """The latent vector of each term, by randomised SVD (Halko et al., 2011) of the sampled passages and the items.
 
     Each task multiplies its own passages; only terms x rank sums leave it. The
@@ -91,20 +130,18 @@ def latent_terms(sample: DataFrame, items: np.ndarray, weights: np.ndarray, voca
     """
     def product(basis: np.ndarray) -> np.ndarray:
         """A^T A times the basis, with A the weighted passages and items."""
-        rows = np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])])
+        rows = basis * weights[:, None]
 
         def multiplied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, total, mass = Terms(vocabulary), np.zeros((len(weights) + 1, basis.shape[1])), 0.0
+            total, mass = np.zeros(basis.shape), 0.0
             for batch in batches:
-                for text in batch.column(0):
-                    found = np.where((t := terms.of(text.as_py())) >= 0, t, len(weights))
-                    for a in range(0, len(found), PASSAGE):
-                        one = found[a:a + PASSAGE]
-                        np.add.at(total, one, rows[one].sum(axis=0))
-                        mass += float((np.append(weights, 0.0)[one] ** 2).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([total[:-1].tobytes()]), pa.array([mass])], names=["total", "mass"])
-
-        parts = sample.mapInArrow(multiplied, "total binary, mass double").collect()
+                for _, n, block, terms in Blocks(*flat(batch.column(0)), PASSAGE, np.append(weights > 0, False)).slices():
+                    passages, by_term = sums_by(block, terms, rows, n), np.argsort(terms, kind="stable")
+                    total += sums_by(terms[by_term], block[by_term], passages, len(weights))
+                    mass += float((weights[terms] ** 2).sum())
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([mass])], names=["total", "mass"])
+
+        parts = sample.select("terms").mapInArrow(multiplied, "total binary, mass double").collect()
         total = sum((np.frombuffer(r["total"]).reshape(basis.shape) for r in parts), np.zeros(basis.shape)) * weights[:, None]
         share = max(sum(r["mass"] for r in parts), 1.0) / max(float((items**2).sum()), 1e-9)
         return total + share * (items.T @ (items @ basis))
@@ -116,14 +153,14 @@ def latent_terms(sample: DataFrame, items: np.ndarray, weights: np.ndarray, voca
     return basis @ turn[:, ::-1]
 
 
-def common_in_order(item: list[int], words: np.ndarray) -> int:
+def common_in_order(item: list[int], words: list[int]) -> int:
     """Length of the longest common subsequence, one bit per word of the item."""
     places: dict[int, int] = {}
     for i, w in enumerate(item):
         places[w] = places.get(w, 0) | 1 << i
     full = (1 << len(item)) - 1
     row = full
-    for w in words.tolist():
+    for w in words:
         if match := places.get(w, 0):
             hit = row & match
             row = (row + hit | row - hit) & full
@@ -138,7 +175,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Returns one row per document and item: `id_col`, `item_col`, cosine, common
     (share of the item's words found in order) and word (about where in the
     text). The latent space is fitted on all items and about `sample_docs`
-    documents picked by a hash of their text; word counts and search cover all
+    documents picked by a hash of their words; word counts and search cover all
     documents in full. The answer is `answer_col` or, without it, the item's
     five rarest words that the corpus has; over half of its words must be there.
 
@@ -150,7 +187,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = benchmark.select(*columns).limit(most_items + 1).collect()
     if len(found) > most_items:
         raise ValueError(f"the benchmark has over {most_items} items")
-    words = [[p for w in (r["text"] or "").split() if (p := plain(w))] for r in found]
+    words = [plain_words(r["text"]) for r in found]
     vocabulary = {w: i for i, w in enumerate(sorted({w for item in words for w in item}))}
     item_type = benchmark.schema[item_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -159,46 +196,64 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     if not vocabulary:
         return docs.sparkSession.createDataFrame([], schema).join(names, "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
 
-    frequency, n_docs = term_frequencies(rows, vocabulary)
+    numbered = materialize(numbered_words(rows, vocabulary))
+    frequency, n_docs = term_frequencies(numbered, len(vocabulary))
     weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
     weights[frequency == 0] = 0  # words that no document has can match nothing
     weights[weights < LEAST_WEIGHT * weights.max()] = 0
-    numbered = [[vocabulary[w] for w in item] for item in words]
+    item_terms = [[vocabulary[w] for w in item] for item in words]
     vectors = np.zeros((len(found), len(vocabulary)))
-    for i, item in enumerate(numbered):
+    for i, item in enumerate(item_terms):
         np.add.at(vectors[i], item, weights[item])
     share = min(1.0, sample_docs / max(n_docs, 1))
-    sample = materialize(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text"))
-    latent = latent_terms(sample, vectors, weights, vocabulary, rank)
+    sample = materialize(numbered.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000)).select("terms"))
+    latent = latent_terms(sample, vectors, weights, rank)
     targets = vectors @ latent
     targets = (targets / np.linalg.norm(targets, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
     table = (latent * weights[:, None]).astype(np.float32)
-    weightless = np.append(weights == 0, True)
-    answers = [[vocabulary.get(plain(w), -2) for w in r["answer"].split()] if r["answer"] else sorted(set(item), key=lambda t: (-weights[t], t))[:5]
-               for r, item in zip(found, numbered)]
+    answers = [{vocabulary.get(w, -2) for w in plain_words(r["answer"])} if r["answer"] else set(sorted(set(item), key=lambda t: (-weights[t], t))[:5])
+               for r, item in zip(found, item_terms)]
+
+    answer_lengths, item_lengths = np.array([*map(len, answers)]), np.array([*map(len, item_terms)])
+    answer_table = np.full((len(answers), max(answer_lengths)), -2)
+    for i, answer in enumerate(answers):
+        answer_table[i, :len(answer)] = sorted(answer)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(vocabulary)
-
-        def leaks(text: str | None) -> Iterator[tuple[int, float, float, int]]:
-            all_terms = terms.of(text)
-            latents = sums_per_passage(np.where(weightless[all_terms], -1, all_terms), table)
-            cosines = latents @ targets.T / np.linalg.norm(latents, axis=1, keepdims=True).clip(1e-9)
-            best: dict[int, tuple[float, float, int]] = {}
-            for at, i in np.argwhere(cosines >= least_cosine).tolist():
-                if not (item := numbered[i]):
-                    continue
-                start = max(0, at * PASSAGE // 2 - len(item))
-                near = all_terms[start:at * PASSAGE // 2 + PASSAGE + len(item)]
-                common = common_in_order(item, near) / len(item)
-                if common >= least_common and 2 * len({*answers[i]} & {*near.tolist()}) > len({*answers[i]}):
-                    best[i] = max(best.get(i, (0.0, 0.0, 0)), (common, float(cosines[at, i]), at * PASSAGE // 2))
-            return ((i, cosine, common, word) for i, (common, cosine, word) in sorted(best.items()))
+        item_sets = [frozenset(item) for item in item_terms]
+
+        def leaks(terms: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float, float, int]]:
+            """Text, item, cosine, common and word of each passage that passes all checks."""
+            blocks = Blocks(terms, starts, PASSAGE // 2, np.append(weights > 0, False))
+            places = Places(terms)
+            goes_on = np.append(blocks.row[1:] == blocks.row[:-1], False)
+            for a, n, block, used in blocks.slices(beyond=1):
+                halves = sums_by(block, used, table, n)[:len(blocks.row) - a + 1]
+                passages = halves[:-1] + halves[1:] * goes_on[a:a + len(halves) - 1, None]
+                lengths = np.linalg.norm(passages, axis=1, keepdims=True).clip(1e-9)
+                cosines = passages @ targets.T / lengths
+                at, i = np.divmod(np.flatnonzero(cosines >= least_cosine), len(item_terms))
+                row = blocks.row[a + at]
+                word = (a + at - blocks.first[row]) * blocks.size
+                low = np.maximum(starts[row], starts[row] + word - item_lengths[i])
+                high = np.minimum(starts[row + 1], starts[row] + word + PASSAGE + item_lengths[i])
+                answered = places.count(answer_table[i], low, high) * 2 > answer_lengths[i]
+                for at, i, row, word, low, high in zip(*(x[answered].tolist() for x in (at, i, row, word, low, high))):
+                    item = item_terms[i]
+                    shared = [w for w in terms[low:high].tolist() if w in item_sets[i]]
+                    if len(shared) < least_common * len(item):
+                        continue
+                    common = common_in_order(item, shared) / len(item)
+                    if common >= least_common:
+                        yield row, i, float(cosines[at, i]), common, word
 
         for batch in batches:
-            out = [(row, *leak) for row, text in enumerate(batch.column(1)) for leak in leaks(text.as_py())]
+            best: dict[tuple[int, int], tuple[float, float, int]] = {}
+            for row, i, cosine, common, word in leaks(*flat(batch.column(1))):
+                best[row, i] = max(best.get((row, i), (0.0, 0.0, 0)), (common, cosine, word))
+            out = [(row, i, cosine, common, word) for (row, i), (common, cosine, word) in sorted(best.items())]
             columns = [pa.array([x[k] for x in out], t) for k, t in enumerate((pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(columns[0]), *columns[1:]], names=["id", "item", "cosine", "common", "word"])
 
-    return rows.mapInArrow(search, schema).join(F.broadcast(names), "item").select(
+    return numbered.mapInArrow(search, schema).join(F.broadcast(names), "item").select(
         F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")

@@ -11,8 +11,6 @@ from tests.llm.conftest import made_up_text
 
 
 def test_common_in_order_matches_the_table_method():
-    import numpy as np
-
     rng = random.Random(2)
     for _ in range(100):
         a, b = ([rng.randrange(6) for _ in range(rng.randint(1, 15))] for _ in range(2))
@@ -20,7 +18,7 @@ def test_common_in_order_matches_the_table_method():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
-        assert common_in_order(a, np.array(b)) == table[-1][-1]
+        assert common_in_order(a, b) == table[-1][-1]
 
 
 def test_leaks_are_found_and_clean_documents_are_not(spark, odd_docs, no_docs):
