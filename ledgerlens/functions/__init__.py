@@ -6,6 +6,7 @@ from ledgerlens.functions.columns import (
     WEI_PATTERN,
     WEI_TYPE,
     ascii_lower,
+    double_sum,
     hex_digits,
     month_label,
     ratio,
@@ -22,6 +23,7 @@ __all__ = [
     "WEI_PATTERN",
     "WEI_TYPE",
     "ascii_lower",
+    "double_sum",
     "hex_digits",
     "month_label",
     "ratio",

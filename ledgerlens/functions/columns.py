@@ -13,10 +13,12 @@ SECONDS_PER_DAY = 86400
 
 # Wei amounts are unsigned integers of up to 38 digits, the widest exact Spark decimal.
 WEI_TYPE = "decimal(38,0)"
-WEI_PATTERN = "^[0-9]{1,38}$"
+WEI_PATTERN = r"^[0-9]{1,38}\z"
+
+# Both patterns end in \z, since $ would also match before a final line break.
 
 # An integer export field: optional spaces, an optional sign, digits; the cast adds the 64-bit range check.
-INTEGER_PATTERN = "^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # 10^20 wei, the unit scam receipts are reported in (one hundred ether).
 SCAM_UNIT = 1e20
@@ -72,6 +74,12 @@ def scaled(total_wei: Column | str, unit: float = SCAM_UNIT) -> Column:
     return _col(total_wei).cast("double") / F.lit(float(unit))
 
 
+def double_sum(amount: Column | str) -> Column:
+    """Sum of exact decimals as double: exact up to 38 digits, summed as doubles beyond that."""
+    c = _col(amount)
+    return F.coalesce(F.try_sum(c).cast("double"), F.sum(c.cast("double")))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-cases ASCII letters only, leaving every other character unchanged."""
     return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -1,8 +1,7 @@
 """Address matching between transactions and a listing (contracts or scams).
 
-A listing can be broadcast only when its size is proven small: `fits_broadcast`
-counts at most `limit + 1` rows, which stops early on a big table. When the
-listing fits, transactions are matched map-side with no shuffle of the large
+A listing can be broadcast only when its size is proven small, which
+`fits_broadcast` does with a plain distributed count. When the listing fits, transactions are matched map-side with no shuffle of the large
 side. When it does not, transactions are first aggregated by address (plus
 any grouping key), which collapses a hot address to one row per map task,
 and only then shuffle-joined; the join is then free of skew because each
@@ -18,29 +17,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-_decisions: dict[tuple, bool] = {}
-
-
-def has_at_most(df: DataFrame, limit: int) -> bool:
-    """True when `df` has at most `limit` rows; reads no more than `limit + 1` of them."""
-    return limit >= 0 and df.limit(limit + 1).count() <= limit
-
-
 def fits_broadcast(listing: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `listing` has at most `limit` rows; reads no more than `limit + 1` of them.
+    """True when `listing` now has at most `limit` rows.
 
-    The answer is remembered for the same plan over the same input files, so
-    queries sharing a listing in one session count it once; new or replaced
-    files give a new key and a new count.
+    The count is distributed (each task sends one number) and is never
+    remembered, so a listing that was rewritten in place is counted anew.
     """
-    if limit <= 0:
-        return False
-    key = (listing.semanticHash(), tuple(sorted(listing.inputFiles())), limit)
-    if key not in _decisions:
-        if len(_decisions) >= 4096:
-            _decisions.clear()
-        _decisions[key] = has_at_most(listing, limit)
-    return _decisions[key]
+    return limit > 0 and listing.count() <= limit
 
 
 def listings(listing: DataFrame, address: str = "address", as_name: str = "address") -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_label, ratio, row_count
+from ledgerlens.functions import double_sum, month_label, ratio, row_count
 from ledgerlens.functions.columns import SECONDS_PER_DAY
 from ledgerlens.operators import heavy_hitters, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
@@ -26,7 +26,7 @@ def monthly_tx_count(tx: DataFrame) -> DataFrame:
 
 def monthly_avg_value(tx: DataFrame) -> DataFrame:
     """`month, avg_value_wei`: exact wei sum over usable rows divided by their number, as double."""
-    agg = usable(tx).groupBy(MONTH).agg(ratio(F.sum("wei"), row_count()).alias("avg_value_wei"))
+    agg = usable(tx).groupBy(MONTH).agg(ratio(double_sum("wei"), row_count()).alias("avg_value_wei"))
     return labelled(agg, "avg_value_wei")
 
 

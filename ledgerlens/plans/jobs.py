@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import SCAM_UNIT, ratio, row_count, scaled
+from ledgerlens.functions import SCAM_UNIT, double_sum, ratio, row_count, scaled
 from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, listings, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled
 from ledgerlens.plans.contracts import top_contracts_by_value
@@ -52,7 +52,7 @@ def monthly_activity_job(lines: DataFrame, out_root: str, started: datetime | No
     started = started or datetime.now(timezone.utc)
     tx = parse_transaction_lines(lines)
     monthly = (dated(tx).groupBy(MONTH)
-               .agg(row_count().alias("tx_count"), ratio(F.sum("value"), F.count("value")).alias("avg_value_wei")))
+               .agg(row_count().alias("tx_count"), ratio(double_sum("value"), F.count("value")).alias("avg_value_wei")))
     result = materialize(labelled(monthly, "tx_count", "avg_value_wei"))
     folder = run_folder(out_root, "monthly_activity_job", started)
     write_json(result.select("month", "tx_count"), f"{folder}/tx_count")

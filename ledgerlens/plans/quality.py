@@ -59,7 +59,7 @@ def block_hex_anomalies(blocks: DataFrame) -> DataFrame:
     """`hash, number, column_name, length`: one row per block hash and field not of its expected form."""
     checks = [
         F.struct(F.lit(name).alias("column_name"), F.length(name).alias("length"),
-                 F.coalesce(F.col(name).rlike(f"^0x[0-9a-f]{{{width}}}$"), F.lit(False)).alias("ok"))
+                 F.coalesce(F.col(name).rlike(rf"^0x[0-9a-f]{{{width}}}\z"), F.lit(False)).alias("ok"))
         for name, width in HEX_WIDTHS.items()
     ]
     failing = blocks.select("hash", "number",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import SCAM_UNIT, month_label, ratio, row_count, scaled
+from ledgerlens.functions import SCAM_UNIT, double_sum, month_label, ratio, row_count, scaled
 from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable
 
@@ -66,8 +66,8 @@ def receipts(tx: DataFrame, scams: DataFrame,
 
 def _scaled_totals(df: DataFrame, keys: list[str], unit: float) -> DataFrame:
     return (df.groupBy(*keys)
-            .agg(F.sum("wei_sum").alias("total_wei"), F.sum("n").alias("tx_count"))
-            .withColumn("value_scaled", scaled("total_wei", unit))
+            .agg(F.try_sum("wei_sum").alias("total_wei"), scaled(double_sum("wei_sum"), unit).alias("value_scaled"),
+                 F.sum("n").alias("tx_count"))
             .withColumn("avg_scaled", F.col("value_scaled") / F.col("tx_count")))
 
 
@@ -105,7 +105,7 @@ def most_lucrative_scam(tx: DataFrame, scams: DataFrame, by: str = "average", un
     if by == "average":
         order = F.col("avg_scaled").desc()
     elif by == "total":
-        order = F.col("total_wei").desc()
+        order = F.col("total_wei").desc_nulls_first()  # NULL: a total of over 38 digits
     else:
         raise ValueError(f"by must be 'average' or 'total', not {by!r}")
     return top_k(totals, 1, order, F.col("scam_id").asc()).select(

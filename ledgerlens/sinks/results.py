@@ -14,8 +14,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import has_at_most
-
 
 def run_folder(root: str, job: str, started: datetime | None = None) -> str:
     """A fresh, sortable run folder for `job` below `root`.
@@ -61,21 +59,14 @@ def positional_record(key: str, values: list[str]) -> F.Column:
     return F.concat(F.lit("["), key_json, F.lit(","), value_json, F.lit("]"))
 
 
-# Largest result written as one positional text; the text is built in one task.
-POSITIONAL_MAX_RECORDS = 100_000
-
-
-def write_positional_array(df: DataFrame, path: str, key: str, values: list[str],
-                           max_records: int = POSITIONAL_MAX_RECORDS) -> str:
-    """Saves a small keyed result as one JSON array of `[key, [values...]]` records.
+def write_positional_array(df: DataFrame, path: str, key: str, values: list[str]) -> str:
+    """Saves a keyed result as one JSON array of `[key, [values...]]` records.
 
-    This is the compact positional format, one text per result, so it suits
-    results bounded by their key, such as one row per month; larger results
-    are refused (checked by a bounded count) and belong in `write_json`.
-    Records are sorted by their text so the file is reproducible.
+    The format is one text per result, built in one task, so it suits results
+    bounded by their key, such as one row per month; `write_json` writes
+    results of any size in parallel. Records are sorted by their text so the
+    file is reproducible.
     """
-    if not has_at_most(df, max_records):
-        raise ValueError(f"more than {max_records} records; write the result with write_json instead")
     text = df.select(positional_record(key, values).alias("record")).agg(
         F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list("record")), ", "),
                  F.lit("]")).alias("value"))

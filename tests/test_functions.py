@@ -17,7 +17,9 @@ from ledgerlens.functions import (
     usable_wei,
     utc_month_start,
 )
-from ledgerlens.plans.activity import daily_activity
+from ledgerlens.operators import fits_broadcast
+from ledgerlens.plans.activity import daily_activity, monthly_avg_value
+from ledgerlens.plans.scams import most_lucrative_scam
 from ledgerlens.sources.tables import read_transactions
 from tests.compare import plan_text
 from tests.conftest import data_dir
@@ -74,3 +76,31 @@ def test_daily_window_is_pushed_into_the_scan(spark):
     got = {r["day"]: r for r in window.collect()}
     assert busiest in got
     assert got == {d: r for d, r in whole.items() if first <= d <= last}
+
+
+def test_a_trailing_line_break_makes_a_number_unusable(spark):
+    for text in ("12\n", "12\r", "12\r\n"):
+        assert _one(spark, usable_wei, text) is None
+        assert _one(spark, strict_long, text) is None
+
+
+def test_double_results_outlive_sums_of_over_38_digits(spark):
+    rows = [("9" * 38, 1500000000), ("9" * 38, 1500000000), ("7", 1600000000), ("8", 1600000000)]
+    tx = spark.createDataFrame(rows, "value string, block_timestamp long")
+    got = {r["month"]: r["avg_value_wei"] for r in monthly_avg_value(tx).collect()}
+    assert got == {"2017-07": 1e38, "2020-09": 7.5}
+
+
+def test_scam_totals_outlive_sums_of_over_38_digits(spark):
+    rows = [("a", "9" * 38, 1500000000), ("a", "9" * 38, 1500000000), ("b", "5", 1500000000)]
+    tx = spark.createDataFrame(rows, "to_address string, value string, block_timestamp long")
+    listed = spark.createDataFrame([(1, "Phishing", "a"), (2, "Phishing", "b")], "id long, category string, address string")
+    best = most_lucrative_scam(tx, listed, by="total").collect()
+    assert [(r["scam_id"], r["value_scaled"]) for r in best] == [(1, 2e18)]
+
+
+def test_a_listing_replaced_in_place_is_counted_anew(spark, tmp_path):
+    path = str(tmp_path / "listing")
+    for n, fits in ((1, True), (50, False)):
+        spark.range(n).write.mode("overwrite").parquet(path)
+        assert fits_broadcast(spark.read.parquet(path), 5) is fits

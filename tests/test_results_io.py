@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlens.plans import jobs
@@ -128,7 +127,8 @@ def test_register_views(spark):
     assert spark.sql("SELECT count(*) AS n FROM blocks").first()["n"] > 0
 
 
-def test_positional_array_refuses_large_results(spark, tmp_path):
-    df = spark.range(11).selectExpr("cast(id as string) as month", "id as n")
-    with pytest.raises(ValueError):
-        write_positional_array(df, f"{tmp_path}/out", "month", ["n"], max_records=10)
+def test_positional_array_has_no_size_cap(spark, tmp_path):
+    df = spark.range(120_000).selectExpr("cast(id as string) as month", "id as n")
+    path = write_positional_array(df, f"{tmp_path}/out", "month", ["n"])
+    got = read_positional_records(spark, path, {"month": ("$[0]", "string"), "n": ("$[1][0]", "bigint")})
+    assert got.selectExpr("count(*)", "sum(n)", "count_if(month = n)").first()[:] == (120_000, 7_199_940_000, 120_000)

@@ -64,6 +64,21 @@ def test_contract_gas(spark, odd, tmp_path, limit):
     assert_same_rows(got.collect(), contracts.monthly_contract_gas(odd["tx"], odd["contracts"]).collect())
 
 
+def test_a_restart_survives_a_listing_that_outgrows_the_broadcast(spark, odd, tmp_path):
+    for order in ([1_000_000, 0], [0, 1_000_000]):
+        base = tmp_path / str(order[0])
+        limits = iter(order)
+        got = _in_two_legs(odd["tx"], base / "gas",
+                           lambda landing: stream_contract_gas_monthly(spark, landing, odd["contracts"],
+                                                                       str(base / "s1"), broadcast_limit=next(limits)))
+        assert_same_rows(got.collect(), contracts.monthly_contract_gas(odd["tx"], odd["contracts"]).collect())
+        limits = iter(order)
+        got = _in_two_legs(odd["tx"], base / "scams",
+                           lambda landing: stream_scam_receipts(spark, landing, odd["scams"], str(base / "s2"),
+                                                                broadcast_limit=next(limits)))
+        assert_same_rows(got.collect(), scams.scam_monthly_by_category(odd["tx"], odd["scams"]).collect())
+
+
 def test_miner_totals(spark, odd, tmp_path):
     got = _in_two_legs(odd["blocks"], tmp_path / "in",
                        lambda landing: stream_miner_totals(spark, landing, str(tmp_path / "state")))
