@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import fsum
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from ledgerlens.session import materialize
 NGRAM_BITS = 40
 MAX_COUNTED = 500_000
 
+_ASCII_KINDS = str.maketrans(ascii_lowercase + ascii_uppercase + digits, "a" * 26 + "A" * 26 + "0" * 10)
+_SMALL_FIRST, _CAPITALS, _DIGITS = re.compile("a[aA]+"), re.compile("AA+"), re.compile("00+")
+
 
 class _Shapes(dict):
     """The shape of a word: each run of small letters becomes a, capitals A, digits 0; other characters stay."""
@@ -36,11 +40,20 @@ class _Shapes(dict):
     def __missing__(self, word: str) -> str:
         if len(self) > MAX_COUNTED:
             self.clear()
-        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a", word[:64])
-        self[word] = shape = re.sub(r"\d+", "0", shape)
+        self[word] = shape = shape_of(word[:64])
         return shape
 
 
+def shape_of(word: str) -> str:
+    # The first two cases only save time: the last gives the same shapes.
+    if word.isalpha():
+        return "A" if word.isupper() else "Aa" if word[0].isupper() else "a"
+    if word.isascii():
+        return _DIGITS.sub("0", _CAPITALS.sub("A", _SMALL_FIRST.sub("a", word.translate(_ASCII_KINDS))))
+    shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a", word)
+    return re.sub(r"\d+", "0", shape)
+
+
 def ngrams(text: str | None, shapes: _Shapes) -> set:
     """The distinct words and pairs of shapes of a text; the shape of a repeated word is '='."""
     words = (text or "").split()

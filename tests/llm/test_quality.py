@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.quality import kth_greatest, select_quality
+from ledgerlens.llm.quality import kth_greatest, select_quality, shape_of
 
 
 def made_up_corpus(spark, n=1500):
@@ -46,3 +46,9 @@ def test_kth_greatest(spark, at_once):
     rows = spark.createDataFrame([(v,) for v in values], "v double").withColumn("v", F.col("v") / 7)
     for k in (1, 2, 50, 300, 303, 306):
         assert kth_greatest(rows, "v", k, at_once) == sorted(values, reverse=True)[k - 1] / 7
+
+
+def test_shapes_collapse_runs_alike_in_any_alphabet():
+    shapes = {"word": "a", "Word,": "Aa,", "NASA": "A", "iPhone15": "a0", "A1b22C": "A0a0A", "ABc_D": "Aa_A", "": "", "--": "--"}
+    assert {w: shape_of(w) for w in shapes} == shapes
+    assert {w: shape_of(w + "\u20ac") for w in shapes} == {w: s + "\u20ac" for w, s in shapes.items()}
