@@ -118,7 +118,7 @@ def importance(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
             scores = []
             for text in batch.column("text"):
                 found = ngrams(text.as_py(), shapes)
-                for g in found - known.keys():
+                for g in found.difference(known):
                     known[g] = weights.get(hashed(g), 0.0)
                 scores.append(fsum(known[g] for g in found))
                 if len(known) > MAX_COUNTED:
