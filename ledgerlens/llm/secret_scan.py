@@ -93,22 +93,24 @@ class Field:
         seen = [np.full_like(p, 1e-6) for p in parts]
         for _ in range(rounds):
             self.own, self.before, self.after = (FEATURES @ w for w in weights)
-            score = (self.own[own] + self.before[before] + self.after[after] + self.text[kinds][:, None]) * real
-            forward, backward = np.zeros_like(score), np.zeros_like(score)
-            forward[:, 0] = score[:, 0]
+            score = self.own.take(own, 0) + self.before.take(before, 0) + self.after.take(after, 0) + self.text[kinds][:, None]
+            likely, turn = np.exp(score - np.maximum(np.maximum(score[..., :1], score[..., 1:2]), score[..., 2:])), np.exp(self.turn - self.turn.max())
+            # Each place is scaled to sum one: only ratios between tags matter, and nothing underflows.
+            forward, backward = np.ones_like(score), np.ones_like(score)
+            forward[:, 0] = likely[:, 0] / likely[:, 0].sum(axis=1, keepdims=True)
             for t in range(1, length):
-                step = np.logaddexp.reduce(forward[:, t - 1, :, None] + self.turn, axis=1) + score[:, t]
-                forward[:, t] = np.where(real[:, t], step, forward[:, t - 1])
+                step = np.where(real[:, t], forward[:, t - 1] @ turn * likely[:, t], forward[:, t - 1])
+                forward[:, t] = step / step.sum(axis=1, keepdims=True)
             for t in range(length - 2, -1, -1):
-                step = np.logaddexp.reduce(self.turn + (score[:, t + 1] + backward[:, t + 1])[:, None, :], axis=2)
-                backward[:, t] = np.where(real[:, t + 1], step, backward[:, t + 1])
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)[:, None, None]
-            off = truth - np.exp(forward + backward - total) * real
-            pairs = forward[:, :-1, :, None] + self.turn + (score + backward)[:, 1:, None, :] - total[..., None]
-            turns = true_turns - (np.exp(np.where(both, pairs, -np.inf))).sum(axis=(0, 1))
-            by_shape = [np.zeros((SHAPES, 3)) for _ in range(3)]
-            for step, place in zip(by_shape, (own, before, after)):
-                np.add.at(step, place, off)
+                step = np.where(real[:, t + 1], (likely[:, t + 1] * backward[:, t + 1]) @ turn.T, backward[:, t + 1])
+                backward[:, t] = step / step.sum(axis=1, keepdims=True)
+            chance = forward * backward
+            off = truth - chance * (real / (chance @ np.ones((3, 1))))
+            left, right = forward[:, :-1], (likely * backward)[:, 1:]
+            share = both[..., 0] / (left @ turn * right @ np.ones((3, 1)))
+            turns = true_turns - turn * np.einsum("nta,ntb->ab", left * share, right, optimize=True)
+            by_shape = [np.stack([np.bincount(place.ravel(), off[..., tag].ravel(), SHAPES) for tag in range(3)], axis=1)
+                        for place in (own, before, after)]
             steps = [*(FEATURES.T @ s for s in by_shape), np.zeros_like(self.text), turns]
             np.add.at(steps[3], kinds, off.sum(axis=1))
             for part, step, so_far in zip(parts, steps, seen):
