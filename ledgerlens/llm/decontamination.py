@@ -3,9 +3,9 @@
 Passages of the corpus and benchmark items become TF-IDF vectors over the
 benchmark's words. A randomised singular value decomposition, computed where
 the passages are, turns them into short latent vectors, in which a reworded
-passage stays close to its source. Passages with a high cosine to an item are
-candidates; one is a leak if it holds most of the item's words in order and
-the item's answer too.
+passage stays close to its source. Passages with a high cosine to an item, or
+with much of its weight, are candidates; one is a leak if it holds most of the
+item's words in order and the item's answer too.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from ledgerlens.session import materialize
 
 # Passages have this many words; each starts half a passage after the last.
 PASSAGE = 32
-# Words with less than this share of the greatest weight add nothing to a vector.
-LEAST_WEIGHT = 0.15
+# A passage with this share of an item's weight is a candidate, however heavy the words beside it are.
+HELD_WEIGHT = 0.5
 # So many blocks of words are summed at once, which bounds a task's memory however long a text is.
 BLOCKS_AT_ONCE = 4096
 
@@ -200,7 +200,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     frequency, n_docs = term_frequencies(numbered, len(vocabulary))
     weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
     weights[frequency == 0] = 0  # words that no document has can match nothing
-    weights[weights < LEAST_WEIGHT * weights.max()] = 0
     item_terms = [[vocabulary[w] for w in item] for item in words]
     vectors = np.zeros((len(found), len(vocabulary)))
     for i, item in enumerate(item_terms):
@@ -209,7 +208,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     sample = materialize(numbered.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000)).select("terms"))
     latent = latent_terms(sample, vectors, weights, rank)
     targets = vectors @ latent
-    targets = (targets / np.linalg.norm(targets, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
+    target_lengths = np.linalg.norm(targets, axis=1).clip(1e-9)
+    targets, held = (targets / target_lengths[:, None]).astype(np.float32), (HELD_WEIGHT * target_lengths).astype(np.float32)
     table = (latent * weights[:, None]).astype(np.float32)
     answers = [{vocabulary.get(w, -2) for w in plain_words(r["answer"])} if r["answer"] else set(sorted(set(item), key=lambda t: (-weights[t], t))[:5])
                for r, item in zip(found, item_terms)]
@@ -231,21 +231,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                 halves = sums_by(block, used, table, n)[:len(blocks.row) - a + 1]
                 passages = halves[:-1] + halves[1:] * goes_on[a:a + len(halves) - 1, None]
                 lengths = np.linalg.norm(passages, axis=1, keepdims=True).clip(1e-9)
-                cosines = passages @ targets.T / lengths
-                at, i = np.divmod(np.flatnonzero(cosines >= least_cosine), len(item_terms))
+                alike = passages @ targets.T
+                at, i = np.nonzero(alike >= np.minimum(least_cosine * lengths, held))
+                cosines = alike[at, i] / lengths[at, 0]
                 row = blocks.row[a + at]
                 word = (a + at - blocks.first[row]) * blocks.size
                 low = np.maximum(starts[row], starts[row] + word - item_lengths[i])
                 high = np.minimum(starts[row + 1], starts[row] + word + PASSAGE + item_lengths[i])
                 answered = places.count(answer_table[i], low, high) * 2 > answer_lengths[i]
-                for at, i, row, word, low, high in zip(*(x[answered].tolist() for x in (at, i, row, word, low, high))):
+                for cosine, i, row, word, low, high in zip(*(x[answered].tolist() for x in (cosines, i, row, word, low, high))):
                     item = item_terms[i]
                     shared = [w for w in terms[low:high].tolist() if w in item_sets[i]]
                     if len(shared) < least_common * len(item):
                         continue
                     common = common_in_order(item, shared) / len(item)
                     if common >= least_common:
-                        yield row, i, float(cosines[at, i]), common, word
+                        yield row, i, cosine, common, word
 
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, int]] = {}

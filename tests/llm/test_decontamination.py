@@ -55,3 +55,18 @@ def test_a_given_answer_must_be_there(spark):
     docs = spark.createDataFrame([(7, f"{made_up_text(6, 50)} {text} {made_up_text(7, 50)}"), (8, made_up_text(8, 90))], "doc_id long, text string")
     got = benchmark_leaks(docs, benchmark, answer_col="answer").collect()
     assert [(r["doc_id"], r["item_id"]) for r in got] == [(7, 1)]
+
+
+def test_an_item_in_a_third_of_all_documents_is_found(spark):
+    items = [made_up_text(700 + i, 20) for i in range(30)]
+    rare = " ".join(items[1:]).split()
+    rows = []
+    for i in range(3000):
+        words = made_up_text(9000 + i, 12).split()
+        if i % 3 == 0:  # some beside words of other items, which are rarer and weigh more
+            words[6:6] = items[0].split() + rare[2 * i:2 * i + 6]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert got == {(i, 0) for i in range(0, 3000, 3)}
