@@ -23,10 +23,12 @@ from ledgerlens.session import materialize
 
 # Passages have this many words; each starts half a passage after the last.
 PASSAGE = 32
+# A block size that no text reaches.
+WHOLE = 2**31 - 1
 # A passage with this share of an item's weight is a candidate, however heavy the words beside it are.
 HELD_WEIGHT = 0.5
-# So many blocks of words are summed at once, which bounds a task's memory however long a text is.
-BLOCKS_AT_ONCE = 4096
+# So many blocks of words are summed at once: their few distinct words make one small, fast matrix product.
+BLOCKS_AT_ONCE = 256
 
 _PUNCTUATION = re.compile(r"[^\w\s]+")
 
@@ -55,33 +57,31 @@ def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), starts - starts[0]
 
 
-def term_frequencies(numbered: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
-    """In how many of all documents each term occurs, and the number of documents."""
+def term_counts(numbered: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """In how many texts each term occurs, how often in all, and the number of texts."""
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = np.zeros(n_terms + 1, np.int64), 0
+        texts, uses, n = np.zeros(n_terms + 1, np.int64), np.zeros(n_terms + 1, np.int64), 0
         for batch in batches:
             terms, starts = flat(batch.column(0))
             for a, b in zip(starts, starts[1:]):
-                found[np.unique(terms[a:b])] += 1
+                texts[np.unique(terms[a:b])] += 1
+            uses += np.bincount(terms % (n_terms + 1), minlength=n_terms + 1)
             n += batch.num_rows
-        found[-1] = n  # the last place is that of -1, the unknown words
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
+        texts[-1] = n  # the last place is that of -1, the unknown words
+        at = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(texts[at]), pa.array(uses[at])], names=["term", "texts", "uses"])
 
-    counts = numbered.select("terms").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = np.zeros(n_terms + 1, np.int64)
-    for r in counts.collect():  # one row per term of the benchmark
-        found[r["term"]] = r["n"]
-    return found[:-1], int(found[-1])
+    counts = numbered.select("terms").mapInArrow(counted, "term long, texts long, uses long").groupBy("term").agg(F.sum("texts"), F.sum("uses"))
+    found = np.zeros((2, n_terms + 1), np.int64)
+    for term, texts, uses in counts.collect():  # one row per term of the benchmark
+        found[:, term] = texts, uses
+    return found[0, :-1], found[1, :-1], int(found[0, -1])
 
 
-def sums_by(groups: np.ndarray, members: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Per group from 0 to n - 1, the sum of its members' rows; `groups` ascends."""
-    sums = np.zeros((n, rows.shape[1]), rows.dtype)
-    if len(groups):
-        first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        sums[groups[first]] = np.add.reduceat(rows[members], first, axis=0)
-    return sums
+def counts_by(block: np.ndarray, terms: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of blocks 0 to n - 1, and how often each block has each of them (blocks x terms)."""
+    used, at = np.unique(terms, return_inverse=True)
+    return used, np.bincount(block * len(used) + at, minlength=n * len(used)).reshape(n, len(used)).astype(np.float32)
 
 
 class Blocks:
@@ -121,36 +121,49 @@ class Places:
         return found
 
 
-def latent_terms(sample: DataFrame, items: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
-    """The latent vector of each term, by randomised SVD (Halko et al., 2011) of the sampled passages and the items.
+def gram_product(texts: DataFrame, size: int, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A^T A times the basis, with A the weighted terms of each block of `size` words in all texts.
 
-    Each task multiplies its own passages; only terms x rank sums leave it. The
-    items weigh as much as the sample together, so that the few directions kept
-    are those that tell items apart.
+    Each task multiplies its own blocks. The sums are added term by term in
+    Spark, so one row per term comes back, however many tasks there are.
     """
-    def product(basis: np.ndarray) -> np.ndarray:
-        """A^T A times the basis, with A the weighted passages and items."""
-        rows = basis * weights[:, None]
-
-        def multiplied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, mass = np.zeros(basis.shape), 0.0
-            for batch in batches:
-                for _, n, block, terms in Blocks(*flat(batch.column(0)), PASSAGE, np.append(weights > 0, False)).slices():
-                    passages, by_term = sums_by(block, terms, rows, n), np.argsort(terms, kind="stable")
-                    total += sums_by(terms[by_term], block[by_term], passages, len(weights))
-                    mass += float((weights[terms] ** 2).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([mass])], names=["total", "mass"])
-
-        parts = sample.select("terms").mapInArrow(multiplied, "total binary, mass double").collect()
-        total = sum((np.frombuffer(r["total"]).reshape(basis.shape) for r in parts), np.zeros(basis.shape)) * weights[:, None]
-        share = max(sum(r["mass"] for r in parts), 1.0) / max(float((items**2).sum()), 1e-9)
-        return total + share * (items.T @ (items @ basis))
+    rows = (basis * weights[:, None]).astype(np.float32)
 
+    def multiplied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros(rows.shape), np.zeros(len(rows), bool)
+        for batch in batches:
+            for _, n, block, terms in Blocks(*flat(batch.column(0)), size, np.append(weights > 0, False)).slices():
+                used, counts = counts_by(block, terms, n)
+                total[used] += counts.T @ (counts @ rows[used])
+                seen[used] = True
+        at = np.flatnonzero(seen)
+        for some in np.array_split(at, len(at) // 10_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([total[t].tobytes() for t in some], pa.binary())], names=["term", "total"])
+
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for term, total in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[term] = sums.get(term, 0) + np.frombuffer(total)
+        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["term", "total"])
+
+    schema, product = "term long, total binary", np.zeros(basis.shape)
+    for term, total in texts.select("terms").mapInArrow(multiplied, schema).repartition("term").mapInArrow(added, schema).collect():
+        product[term] = np.frombuffer(total)
+    return product * weights[:, None]
+
+
+def latent_terms(passages: DataFrame, items: DataFrame, share: float, weights: np.ndarray, rank: int) -> np.ndarray:
+    """The latent vector of each term, by randomised SVD (Halko et al., 2011) of all passages and items.
+
+    The items count `share` times: as much as the passages together, so that
+    the few directions kept are those that tell items apart. The directions are
+    not turned to the singular vectors, as no cosine depends on that.
+    """
     basis = np.random.default_rng(11).standard_normal((len(weights), min(rank, len(weights))))
     for _ in range(2):
-        basis = np.linalg.qr(product(basis))[0]
-    _, turn = np.linalg.eigh(basis.T @ product(basis))
-    return basis @ turn[:, ::-1]
+        basis = np.linalg.qr(gram_product(passages, PASSAGE, weights, basis) + share * gram_product(items, WHOLE, weights, basis))[0]
+    return basis
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
@@ -169,14 +182,13 @@ def common_in_order(item: list[int], words: list[int]) -> int:
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                     item_text_col: str = "text", answer_col: str | None = None, rank: int = 128, least_cosine: float = 0.35,
-                    least_common: float = 0.75, sample_docs: int = 4000, most_items: int = 100_000) -> DataFrame:
+                    least_common: float = 0.75, most_items: int = 100_000) -> DataFrame:
     """Documents that hold a passage of a benchmark item, verbatim or reworded.
 
     Returns one row per document and item: `id_col`, `item_col`, cosine, common
     (share of the item's words found in order) and word (about where in the
-    text). The latent space is fitted on all items and about `sample_docs`
-    documents picked by a hash of their words; word counts and search cover all
-    documents in full. The answer is `answer_col` or, without it, the item's
+    text). Word counts, latent space and search cover all items and all documents
+    in full. The answer is `answer_col` or, without it, the item's
     five rarest words that the corpus has; over half of its words must be there.
 
     Null and blank texts and items match nothing. Rows that repeat are all
@@ -197,16 +209,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         return docs.sparkSession.createDataFrame([], schema).join(names, "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
 
     numbered = materialize(numbered_words(rows, vocabulary))
-    frequency, n_docs = term_frequencies(numbered, len(vocabulary))
+    frequency, uses, n_docs = term_counts(numbered, len(vocabulary))
     weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
     weights[frequency == 0] = 0  # words that no document has can match nothing
     item_terms = [[vocabulary[w] for w in item] for item in words]
     vectors = np.zeros((len(found), len(vocabulary)))
     for i, item in enumerate(item_terms):
         np.add.at(vectors[i], item, weights[item])
-    share = min(1.0, sample_docs / max(n_docs, 1))
-    sample = materialize(numbered.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000)).select("terms"))
-    latent = latent_terms(sample, vectors, weights, rank)
+    items = materialize(numbered_words(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), vocabulary))
+    item_uses = term_counts(items, len(vocabulary))[1]
+    share = max(float(uses @ weights**2), 1.0) / max(float(item_uses @ weights**2), 1e-9)
+    latent = latent_terms(numbered, items, share, weights, rank)
     targets = vectors @ latent
     target_lengths = np.linalg.norm(targets, axis=1).clip(1e-9)
     targets, held = (targets / target_lengths[:, None]).astype(np.float32), (HELD_WEIGHT * target_lengths).astype(np.float32)
@@ -228,7 +241,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             places = Places(terms)
             goes_on = np.append(blocks.row[1:] == blocks.row[:-1], False)
             for a, n, block, used in blocks.slices(beyond=1):
-                halves = sums_by(block, used, table, n)[:len(blocks.row) - a + 1]
+                known, counts = counts_by(block, used, n)
+                halves = (counts @ table[known])[:len(blocks.row) - a + 1]
                 passages = halves[:-1] + halves[1:] * goes_on[a:a + len(halves) - 1, None]
                 lengths = np.linalg.norm(passages, axis=1, keepdims=True).clip(1e-9)
                 alike = passages @ targets.T

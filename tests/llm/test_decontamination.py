@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from ledgerlens.llm.decontamination import benchmark_leaks, common_in_order
+from ledgerlens.llm.decontamination import benchmark_leaks, common_in_order, gram_product
 from tests.llm.conftest import made_up_text
 
 
@@ -70,3 +71,12 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark).collect()}
     assert got == {(i, 0) for i in range(0, 3000, 3)}
+
+
+def test_every_passage_counts_in_the_latent_space(spark):
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(-1, 50, n).tolist() for n in (0, 1, 32, 33, 9000, *[40] * 6000)]
+    weights, basis = rng.random(50), rng.standard_normal((50, 6))
+    passages = np.array([np.bincount(np.array(t[a:a + 32]) + 1, minlength=51)[1:] for t in texts for a in range(0, len(t), 32)]) * weights
+    docs = spark.createDataFrame([(t,) for t in texts], "terms array<int>").repartition(5)
+    assert np.allclose(gram_product(docs, 32, weights, basis), passages.T @ (passages @ basis), rtol=1e-3, atol=1e-2)
