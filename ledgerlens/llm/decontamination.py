@@ -11,12 +11,14 @@ item's words in order and the item's answer too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
@@ -38,6 +40,15 @@ def plain_words(text: str | None) -> list[str]:
     return _PUNCTUATION.sub("", text or "").lower().split()
 
 
+def distinct_words(texts: DataFrame) -> DataFrame:
+    """The column `word`: each plain word of the column `text` once."""
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array({w for text in batch.column(0) for w in plain_words(text.as_py())}, pa.string())], names=["word"])
+
+    return texts.select("text").mapInArrow(found, "word string").distinct()
+
+
 def numbered_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     """The column `id` and `terms`: all words of the column `text` as numbers, -1 for those the vocabulary lacks."""
     def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,52 +191,16 @@ def common_in_order(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                    item_text_col: str = "text", answer_col: str | None = None, rank: int = 128, least_cosine: float = 0.35,
-                    least_common: float = 0.75, most_items: int = 100_000) -> DataFrame:
-    """Documents that hold a passage of a benchmark item, verbatim or reworded.
-
-    Returns one row per document and item: `id_col`, `item_col`, cosine, common
-    (share of the item's words found in order) and word (about where in the
-    text). Word counts, latent space and search cover all items and all documents
-    in full. The answer is `answer_col` or, without it, the item's
-    five rarest words that the corpus has; over half of its words must be there.
-
-    Null and blank texts and items match nothing. Rows that repeat are all
-    reported, null ids too. A benchmark of over `most_items` items is refused,
-    since every task holds it.
-    """
-    columns = [F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer")]
-    found = benchmark.select(*columns).limit(most_items + 1).collect()
-    if len(found) > most_items:
-        raise ValueError(f"the benchmark has over {most_items} items")
-    words = [plain_words(r["text"]) for r in found]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for item in words for w in item}))}
-    item_type = benchmark.schema[item_col].dataType
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, item int, cosine double, common double, word long"
-    names = docs.sparkSession.createDataFrame([(i, r["item"]) for i, r in enumerate(found)], f"item int, name {item_type.simpleString()}")
-    if not vocabulary:
-        return docs.sparkSession.createDataFrame([], schema).join(names, "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
-
-    numbered = materialize(numbered_words(rows, vocabulary))
-    frequency, uses, n_docs = term_counts(numbered, len(vocabulary))
-    weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
-    weights[frequency == 0] = 0  # words that no document has can match nothing
-    item_terms = [[vocabulary[w] for w in item] for item in words]
-    vectors = np.zeros((len(found), len(vocabulary)))
-    for i, item in enumerate(item_terms):
-        np.add.at(vectors[i], item, weights[item])
-    items = materialize(numbered_words(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), vocabulary))
-    item_uses = term_counts(items, len(vocabulary))[1]
-    share = max(float(uses @ weights**2), 1.0) / max(float(item_uses @ weights**2), 1e-9)
-    latent = latent_terms(numbered, items, share, weights, rank)
-    targets = vectors @ latent
+def leak_search(items: list[Row], vocabulary: dict[str, int], weights: np.ndarray, table: Broadcast, least_cosine: float,
+                least_common: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the given items (item, text, answer) in batches of numbered texts; `table` has the weighted latent vectors of the terms."""
+    numbers = pa.array([r["item"] for r in items], pa.int64())
+    item_terms = [[vocabulary[w] for w in plain_words(r["text"])] for r in items]
+    targets = np.array([table.value[item].sum(axis=0) for item in item_terms])
     target_lengths = np.linalg.norm(targets, axis=1).clip(1e-9)
-    targets, held = (targets / target_lengths[:, None]).astype(np.float32), (HELD_WEIGHT * target_lengths).astype(np.float32)
-    table = (latent * weights[:, None]).astype(np.float32)
+    targets, held = targets / target_lengths[:, None], HELD_WEIGHT * target_lengths
     answers = [{vocabulary.get(w, -2) for w in plain_words(r["answer"])} if r["answer"] else set(sorted(set(item), key=lambda t: (-weights[t], t))[:5])
-               for r, item in zip(found, item_terms)]
+               for r, item in zip(items, item_terms)]
 
     answer_lengths, item_lengths = np.array([*map(len, answers)]), np.array([*map(len, item_terms)])
     answer_table = np.full((len(answers), max(answer_lengths)), -2)
@@ -242,7 +217,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             goes_on = np.append(blocks.row[1:] == blocks.row[:-1], False)
             for a, n, block, used in blocks.slices(beyond=1):
                 known, counts = counts_by(block, used, n)
-                halves = (counts @ table[known])[:len(blocks.row) - a + 1]
+                halves = (counts @ table.value[known])[:len(blocks.row) - a + 1]
                 passages = halves[:-1] + halves[1:] * goes_on[a:a + len(halves) - 1, None]
                 lengths = np.linalg.norm(passages, axis=1, keepdims=True).clip(1e-9)
                 alike = passages @ targets.T
@@ -267,8 +242,54 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             for row, i, cosine, common, word in leaks(*flat(batch.column(1))):
                 best[row, i] = max(best.get((row, i), (0.0, 0.0, 0)), (common, cosine, word))
             out = [(row, i, cosine, common, word) for (row, i), (common, cosine, word) in sorted(best.items())]
-            columns = [pa.array([x[k] for x in out], t) for k, t in enumerate((pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.int64()))]
+            columns = [pa.array([x[k] for x in out], t) for k, t in enumerate((pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))]
+            columns[1] = numbers.take(columns[1])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(columns[0]), *columns[1:]], names=["id", "item", "cosine", "common", "word"])
 
-    return numbered.mapInArrow(search, schema).join(F.broadcast(names), "item").select(
-        F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
+    return search
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+                    item_text_col: str = "text", answer_col: str | None = None, rank: int = 128, least_cosine: float = 0.35,
+                    least_common: float = 0.75, items_at_once: int = 10_000) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, verbatim or reworded.
+
+    Returns one row per document and item: `id_col`, `item_col`, cosine, common
+    (share of the item's words found in order) and word (about where in the
+    text). Word counts, latent space and search cover all items and all documents
+    in full. The answer is `answer_col` or, without it, the item's
+    five rarest words that the corpus has; over half of its words must be there.
+
+    Null and blank texts and items match nothing. Rows that repeat are all
+    reported, null ids too. A benchmark may have any number of items: about
+    `items_at_once` of them at a time are compared with all passages.
+    """
+    columns = [F.col(item_col).alias("name"), F.col(item_text_col).alias("text"), (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer")]
+    given = benchmark.select(*columns).where(F.length(F.trim("text")) > 0)
+    parts = -(-given.count() // items_at_once)
+    stored = materialize(given.repartition(max(parts, 1)).select(F.monotonically_increasing_id().alias("item"), F.spark_partition_id().alias("part"), *given.columns))
+    vocabulary = {r["word"]: i for i, r in enumerate(distinct_words(stored).orderBy("word").collect())}
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, item long, cosine double, common double, word long"
+
+    def named(found: DataFrame) -> DataFrame:
+        return found.join(F.broadcast(stored.select("item", "name")), "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
+
+    if not vocabulary:
+        return named(docs.sparkSession.createDataFrame([], schema))
+
+    numbered = materialize(numbered_words(rows, vocabulary))
+    frequency, uses, n_docs = term_counts(numbered, len(vocabulary))
+    weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
+    weights[frequency == 0] = 0  # words that no document has can match nothing
+    items = materialize(numbered_words(stored.withColumnRenamed("item", "id"), vocabulary))
+    item_uses = term_counts(items, len(vocabulary))[1]
+    share = max(float(uses @ weights**2), 1.0) / max(float(item_uses @ weights**2), 1e-9)
+    latent = latent_terms(numbered, items, share, weights, rank)
+    table = docs.sparkSession.sparkContext.broadcast((latent * weights[:, None]).astype(np.float32))
+    found = []
+    for part in range(parts):
+        some = stored.where(F.col("part") == part).orderBy("item").collect()  # about `items_at_once`
+        if some:
+            found.append(numbered.mapInArrow(leak_search(some, vocabulary, weights, table, least_cosine, least_common), schema))
+    return named(reduce(DataFrame.unionAll, found))

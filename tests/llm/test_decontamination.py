@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from ledgerlens.llm.decontamination import benchmark_leaks, common_in_order, gram_product
 from tests.llm.conftest import made_up_text
@@ -46,8 +45,8 @@ def test_leaks_are_found_and_clean_documents_are_not(spark, odd_docs, no_docs):
     assert len(got) >= 0.9 * len(expected)
     assert benchmark_leaks(no_docs, benchmark).collect() == []
     assert benchmark_leaks(docs, benchmark.limit(0)).collect() == []
-    with pytest.raises(ValueError, match="over 3 items"):
-        benchmark_leaks(docs, benchmark, most_items=3)
+    in_parts = [(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark, items_at_once=3).collect()]
+    assert sorted(in_parts) == sorted(got)
 
 
 def test_a_given_answer_must_be_there(spark):
