@@ -1,7 +1,9 @@
 """WARC files and a Merkle audit that finds the records in which two replicas differ.
 
-Files are written and read by Spark, as gzip text with one WARC record after
-another. For the audit, every record is hashed with its place in the file, and
+Each record is a gzip member of its own, and an index beside the files keeps
+where each member lies and its hash. So damage to stored bytes, whether in a
+body, a header or a length, costs only the records that it hits. For the audit,
+the stored bytes of every record are hashed with their place in the file, and
 runs of `FAN_OUT` neighbours are hashed together, level by level, up to one
 root per file. Replicas with equal roots are equal. Otherwise only the branches
 that differ are followed down, to the records and byte ranges that are damaged.
@@ -9,6 +11,7 @@ that differ are followed down, to the records and byte ranges that are damaged.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -22,8 +25,13 @@ from ledgerlens.session import materialize
 
 RECORD_END = "\r\n\r\n"
 FAN_OUT = 16
-LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)[ \t]*\r?$", re.I | re.M)
 TARGET = re.compile(rb"^warc-target-uri:[ \t]*(.*?)[ \t]*\r?$", re.I | re.M)
+EMPTY = gzip.compress(b"", 6, mtime=0)
+# So many last bytes of a record, its checksum among them, serve to find it again.
+MARK = 32
+PLACE = [("node", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("url", pa.string())]
+INDEX = pa.schema([("file", pa.string()), *PLACE, ("mark", pa.binary()), ("hash", pa.binary())])
+LEAVES = pa.schema([("file", pa.string()), *PLACE, ("hash", pa.binary())])
 
 
 def warc_records(pages: DataFrame, date: str, url_col: str = "url", body_col: str = "html") -> DataFrame:
@@ -41,60 +49,111 @@ def warc_records(pages: DataFrame, date: str, url_col: str = "url", body_col: st
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Writes records (column `value`) to a new folder of gzip WARC files, one per partition."""
-    records.select("value").write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    """Writes records (column `value`) to a new folder of WARC files, one per partition, with an index in its folder `_index`.
+
+    The files are gzip data, one member per record, though their names don't say so.
+    """
+    write_members(gzip_members(records), path)
+    _member_index(records.sparkSession, path).write.parquet(f"{path}/_index")
+
+
+def gzip_members(records: DataFrame) -> DataFrame:
+    """The column `member`: each record as gzip, without the zero byte that ends it."""
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([_member(v.as_py().encode() + RECORD_END.encode())[:-1] for v in batch.column(0)], pa.binary())], names=["member"])
+
+    return records.select("value").mapInArrow(packed, "member binary")
 
 
-def _inflated(data: bytes) -> bytes:
-    """The content of a gzip file of any number of members; other data as they are."""
-    parts = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(parts) if parts else data
+def write_members(members: DataFrame, path: str) -> None:
+    """Writes the column `member` to new files, each value with a zero byte after it."""
+    members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[int, int, str, bytes]]:
-    """(offset, length, target address, SHA-256) of each record; bytes that are no record end the file as one piece."""
+def _member(data: bytes) -> bytes:
+    """The data as gzip that ends with a zero byte; from 16 MB on, an empty member follows for that."""
+    member = gzip.compress(data, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", 6, mtime=0)
+
+
+def _stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file` and `content`. `file` is the part number in the file's name, or the name itself, so copies written by different jobs match."""
+    name = F.element_at(F.split("path", "/"), -1)
+    part = F.regexp_extract(name, r"^(part-[0-9]+)-", 1)
+    return spark.read.format("binaryFile").load(path).select(F.when(part != "", part).otherwise(name).alias("file"), "content")
+
+
+def _member_index(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of newly written files: file, node (place in the file), start, end, url, mark (its last bytes) and hash."""
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                yield pa.RecordBatch.from_pylist([{"file": file, "node": i, **r} for i, r in enumerate(_members(data.as_py()))], INDEX)
+
+    return _stored_files(spark, path).mapInArrow(listed, "file string, node long, start long, end long, url string, mark binary, hash binary")
+
+
+def _members(data: bytes) -> Iterator[dict]:
+    """Place, address, last bytes and hash of each record in an intact file."""
     at = 0
     while at < len(data):
-        head_end = data.find(b"\r\n\r\n", at)
-        head = data[at:head_end] if head_end >= 0 else b""
-        size = LENGTH.search(head) if head.startswith(b"WARC/") else None
-        end = head_end + 4 + int(size[1]) + len(RECORD_END) if size else len(data)
-        if end > len(data) or size and data[end - 4:end] != b"\r\n\r\n":
-            end = len(data)
-        target = TARGET.search(head) if size else None
-        yield at, end - at, target[1].decode("utf-8", "replace") if target else "", hashlib.sha256(data[at:end]).digest()
+        end, head = at, b""
+        while end == at or data[end:end + len(EMPTY)] == EMPTY:
+            member = zlib.decompressobj(31)
+            while not member.eof:
+                piece = data[end:end + (1 << 16)]
+                content = member.decompress(piece)
+                head, end = head or content, end + len(piece) - len(member.unused_data)
+        target = TARGET.search(head[:head.find(b"\r\n\r\n")])
+        yield {"start": at, "end": end, "url": target[1].decode("utf-8", "replace") if target else "", "mark": data[max(at, end - MARK):end],
+               "hash": hashlib.sha256(data[at:end]).digest()}
         at = end
 
 
+def stored_hashes(data: bytes, starts: list[int], ends: list[int], marks: list[bytes], hashes: list[bytes]) -> list[bytes]:
+    """The hash of each indexed record as it is stored now, also where bytes lost or added before it have moved it."""
+    found = [hashlib.sha256(data[a:b]).digest() for a, b in zip(starts, ends)]
+    taken, shift = {a for a, now, then in zip(starts, found, hashes) if now == then}, 0
+    for i, (start, end, mark, then) in enumerate(zip(starts, ends, marks, hashes)):
+        if found[i] == then:
+            continue
+        at = start + shift
+        if at < 0 or at in taken or hashlib.sha256(data[at:at + end - start]).digest() != then:
+            place = data.find(mark)
+            while place >= 0:
+                at = place + len(mark) - (end - start)
+                if at >= 0 and at not in taken and hashlib.sha256(data[at:at + end - start]).digest() == then:
+                    break
+                place = data.find(mark, place + 1)
+            if place < 0:
+                continue
+        found[i], shift = then, at - start
+        taken.add(at)
+    return found
+
+
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
-    """The leaves of the tree: file, node (place in the file), start, end, url, hash.
+    """The leaves of the tree: file, node (place in the file), start, end, url, hash of the stored bytes.
 
-    `file` is the part number in the file's name, or the name itself, so copies
-    written by different jobs match. One file is held in memory at a time.
+    One file is held in memory at a time.
     """
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, data in zip(batch.column(0), batch.column(1)):
-                found = list(parse_records(_inflated(data.as_py())))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name.as_py()] * len(found), pa.string()), pa.array(range(len(found)), pa.int64()),
-                     pa.array([r[0] for r in found], pa.int64()), pa.array([r[0] + r[1] for r in found], pa.int64()),
-                     pa.array([r[2] for r in found], pa.string()), pa.array([r[3] for r in found], pa.binary())],
-                    names=["file", "node", "start", "end", "url", "hash"])
-
-    name = F.element_at(F.split("path", "/"), -1)
-    part = F.regexp_extract(name, r"^(part-[0-9]+)-", 1)
-    files = spark.read.format("binaryFile").load(path).select(F.when(part != "", part).otherwise(name).alias("file"), "content")
+            for file, data, records in zip(*(batch.column(i) for i in range(3))):
+                records = records.as_py()
+                now = stored_hashes(data.as_py(), *([r[c] for r in records] for c in ("start", "end", "mark", "hash")))
+                yield pa.RecordBatch.from_pylist([{"file": file.as_py(), **r, "hash": h} for r, h in zip(records, now)], LEAVES)
+
+    index = spark.read.parquet(f"{path}/_index")
+    by_file = index.groupBy("file").agg(F.array_sort(F.collect_list(F.struct(*index.columns[1:]))).alias("records"))  # of one file
+    files = _stored_files(spark, path).join(by_file, "file").select("file", "content", "records")
     return files.mapInArrow(hashed, "file string, node long, start long, end long, url string, hash binary")
 
 
 def parents(nodes: DataFrame) -> DataFrame:
     """The next level up: one node for each run of `FAN_OUT` neighbours, over the byte range that they cover."""
-    children = F.array_sort(F.collect_list(F.struct("node", "start", "end", F.hex("hash").alias("hash"))))  # FAN_OUT at most
+    children = F.array_sort(F.collect_list(F.struct("node", F.hex("hash").alias("hash"))))  # FAN_OUT at most
     return (nodes.groupBy("file", F.floor(F.col("node") / FAN_OUT).alias("parent"))
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.unhex(F.sha2(F.to_json(children), 256)).alias("hash"))
             .withColumnRenamed("parent", "node"))
@@ -113,9 +172,9 @@ def merkle_levels(leaves: DataFrame) -> list[DataFrame]:
 def audit_replicas(spark: SparkSession, path: str, replica: str) -> DataFrame:
     """The records in which two folders of WARC files differ; none if the folders are equal.
 
-    Returns file, record (place in the file), url, start and end (its byte range),
-    and fault: 'changed', 'missing' (only in `path`) or 'added' (only in `replica`).
-    A record that changes its length moves those after it, which then differ too.
+    Returns file, record (place in the file), url, start and end (its range of
+    stored bytes), and fault: 'changed' (also if it can't be read any more),
+    'missing' (only in `path`) or 'added' (only in `replica`).
     """
     ours, theirs = merkle_levels(record_hashes(spark, path)), merkle_levels(record_hashes(spark, replica))
     top = max(len(ours), len(theirs))
@@ -130,7 +189,7 @@ def audit_replicas(spark: SparkSession, path: str, replica: str) -> DataFrame:
             a, b = (x.withColumn("parent", F.floor(F.col("node") / FAN_OUT)).join(branch, ["file", "parent"], "left_semi").drop("parent")
                     for x in (a, b))
         both = a.alias("a").join(b.alias("b"), ["file", "node"], "full")
-        suspects = materialize(both.where(~F.col("a.hash").eqNullSafe(F.col("b.hash")) | ~F.col("a.end").eqNullSafe(F.col("b.end")))
+        suspects = materialize(both.where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
                                .select("file", "node", *(F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in a.columns if c not in ("file", "node", "hash")),
                                        F.when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "added")
                                        .otherwise("changed").alias("fault")))

@@ -6,7 +6,7 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.warc import audit_replicas, parse_records, record_hashes, warc_records, write_warc
+from ledgerlens.llm.warc import _member, _members, audit_replicas, record_hashes, stored_hashes, warc_records, write_warc
 from ledgerlens.session import work_folder
 
 DATE = "2020-01-01T00:00:00Z"
@@ -21,8 +21,8 @@ def test_files_hold_every_record(spark):
     folder = work_folder(spark, "test_warc")
     records = warc_records(made_up_pages(spark), DATE)
     write_warc(records, folder)
-    files = [gzip.decompress(bytes(r["content"])) for r in spark.read.format("binaryFile").load(folder).collect()]
-    found = [data[a:a + n] for data in files for a, n, _, _ in parse_records(data)]
+    files = [bytes(r["content"]) for r in spark.read.format("binaryFile").load(folder).collect()]
+    found = [gzip.decompress(data[r["start"]:r["end"]]) for data in files for r in _members(data)]
     assert sorted(found) == sorted(r["value"].encode() + b"\r\n\r\n" for r in records.collect())
     assert record_hashes(spark, folder).count() == 704
 
@@ -51,6 +51,22 @@ def test_missing_added_and_empty(spark):
     assert audit_replicas(spark, f"{folder}/none", f"{folder}/none").count() == 0
 
 
-def test_bytes_that_are_no_record_stay_one_piece():
-    assert [(a, n) for a, n, _, _ in parse_records(b"WARC/1.0\r\nContent-Length: 99\r\n\r\ncut short")] == [(0, 41)]
-    assert [(a, n) for a, n, _, _ in parse_records(b"noise")] == [(0, 5)]
+def test_damaged_bytes_cost_only_the_records_they_hit():
+    # Corrupted on purpose: a flipped byte in a body and in a gzip header, a lost byte, added bytes and a cut end.
+    texts = [f"WARC/1.0\r\nWARC-Target-URI: http://p{i}.example/\r\n\r\npage {i % 50}".encode() for i in range(60)] + [bytes(1 << 24)] * 2
+    data = b"".join(_member(t) for t in texts)
+    index = list(_members(data))
+    assert len(index) == 62
+    columns = [[r[c] for r in index] for c in ("start", "end", "mark", "hash")]
+    starts = columns[0]
+
+    def lost(damaged: bytes) -> list[int]:
+        return [i for i, (now, r) in enumerate(zip(stored_hashes(damaged, *columns), index)) if now != r["hash"]]
+
+    at = starts[7] + 30
+    assert lost(data) == []
+    assert lost(data[:at] + bytes([data[at] ^ 1]) + data[at + 1:]) == [7]
+    assert lost(data[:starts[9]] + b"\0" + data[starts[9] + 1:]) == [9]
+    assert lost(data[:at] + data[at + 1:]) == [7]
+    assert lost(data[:at] + b"more" + data[at:starts[20] + 5] + data[starts[20] + 9:]) == [7, 20]
+    assert lost(data[:starts[61] + 9]) == [61]
