@@ -146,10 +146,10 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
 
 
 def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample_labels: int = 50_000, temperature: float = 0.05, seed: int = 7) -> DataFrame:
+                   sample_labels: int = 50_000, temperature: float = 0.05, seed: int = 7, row_col: str | None = None) -> DataFrame:
     """Draws the documents that resemble the target: those labelled quality 1 and not toxic.
 
-    Returns per row: `id_col`, log_weight, sample_key (log weight over
+    Returns per row: `id_col`, `row_col` if given (a key that tells rows with equal ids apart), log_weight, sample_key (log weight over
     `temperature`, plus Gumbel noise from a hash of id and `seed`) and kept. As
     many documents are kept, by greatest key, as have a weight above the cut
     that parts the labelled documents best. A lower temperature draws the
@@ -164,8 +164,9 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     usable = labels.select(F.col("doc_id").alias("label_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
     chosen = sample_rows(usable.where("label_id is not null and target is not null"), sample_labels, "label_id")
     known = docs.sparkSession.createDataFrame(chosen, "label_id long, target boolean").groupBy("label_id").agg(F.min("target").alias("target"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(F.broadcast(known), F.col("id") == F.col("label_id"), "left").select("id", "text", "target")
+    key = [F.col(row_col).alias("row")] if row_col else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *key)
+    rows = rows.join(F.broadcast(known), F.col("id") == F.col("label_id"), "left").drop("label_id")
 
     weights = ngram_weights(materialize(ngram_counts(rows)))
     noise = -F.log(-F.log((F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**40)) + 0.5) / float(2**40)))
@@ -174,7 +175,7 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labelled = scored.where("target is not null").select("log_weight", "target").collect()  # at most `sample_labels` ids
     cut = best_cut(np.array([r[0] for r in labelled]), np.array([r[1] for r in labelled], bool))
     wanted = scored.where(F.col("log_weight") >= cut).count()
-    return scored.select(F.col("id").alias(id_col), "log_weight", "sample_key",
+    return scored.select(F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), "log_weight", "sample_key",
                          (F.col("sample_key") >= kth_greatest(scored, "sample_key", wanted)).alias("kept"))
 
 
