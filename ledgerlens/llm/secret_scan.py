@@ -2,7 +2,7 @@
 
 The field tags each word as the begin of a secret, inside one, or outside. Its
 features are the word's shape, its neighbours' shapes and the kind of text
-around it. It is trained on the spans that the patterns find, and decoded
+around it. It is trained on the spans that the patterns find and on private key blocks, and decoded
 with the Viterbi algorithm. Most words are so surely outside that no path could
 differ; only the stretches between them are decoded, with the same result.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.S)
 KINDS = ("assign", "access", "hex", "tagged")
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 # The bits of a shape that belong together; each value of each group is a feature.
@@ -49,7 +50,7 @@ class Shapes(dict):
         shape |= min(len(kinds) // 3, 7) << 4
         shape |= (0 if not digits else 1 if 3 * digits < len(core) else 2 if digits < len(core) else 3) << 7
         shape |= ("=" in word or ":" in word) << 9
-        shape |= bool(re.search("pass|secret|token|key|pwd|auth|cred", core[:80], re.I)) << 10
+        shape |= bool(re.search("pass|secret|token|key|pwd|auth|cred", core, re.I)) << 10
         shape |= (core.isalpha() and core.islower() or core.istitle()) << 11
         shape |= any(c in core for c in "@/\\") << 12
         if len(self) < MAX_CACHED:
@@ -161,6 +162,10 @@ def training_samples(text: str, shapes: Shapes, around: int = 12) -> list[tuple[
     found = np.fromiter(map(shapes.__getitem__, words), np.int64, len(words))
     starts = np.cumsum([0, *(len(w) + 1 for w in words)])
     tags, centres = np.full(len(words), OUTSIDE), [len(words) // 2]
+    for block in KEY_BLOCK.finditer(text):
+        a, b = np.searchsorted(starts, [block.start(), block.end() - 1], "right") - 1
+        tags[a], tags[a + 1:b + 1] = BEGIN, INSIDE
+        centres += [int(a), int(b)]
     for start, end, _ in pattern_spans(text):
         a, b = np.searchsorted(starts, [start, end - 1], "right") - 1
         # Only the word with the value is a secret; its name and the sign before it are context.
@@ -182,14 +187,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns per row: `id_col` and `spans`, an array of (start, end, kind) by
     start, in code points with the end exclusive. Kinds are assign (a named
     value), access (a cloud access key), hex (a long hexadecimal number) and
-    tagged: a word that only the field finds, never one that overlaps others.
+    tagged: a word, or several in a row such as a key block, that only the field
+    finds, never one that overlaps others.
 
     The field is trained on at most `train_docs` texts, picked by a hash of the
     text: half of them hold a name or sign of a secret, if there are so many.
     A null text counts as empty. Rows that repeat are alike.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    likely = F.col("text").rlike("AKIA[A-Z0-9]{16}|(?:password|passwd|secret|token|api_?key)[\"']? *[:=]")
+    likely = F.col("text").rlike("AKIA[A-Z0-9]{16}|PRIVATE KEY-----|(?:password|passwd|secret|token|api_?key)[\"']? *[:=]")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
 
     def samples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
