@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.exact_dedup import exact_duplicates
+from ledgerlens.llm.filter_audit import audit_filters
 from ledgerlens.llm.html_text import extract_text
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import select_quality
@@ -70,6 +71,11 @@ def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
+def document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language in each of their 120 orders."""
+    return audit_filters(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by pattern, a digest of the pattern spans, and all spans."""
     found = find_secrets(documents(spark, root))
