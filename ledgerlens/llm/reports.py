@@ -13,6 +13,7 @@ from ledgerlens.llm.filter_audit import audit_filters
 from ledgerlens.llm.html_text import extract_text
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import select_quality
+from ledgerlens.llm.repeated_text import cut_repeats
 from ledgerlens.llm.secret_scan import find_secrets, joined_spans
 from ledgerlens.llm.sharding import shard_documents
 from ledgerlens.llm.simhash import near_duplicates
@@ -76,6 +77,13 @@ def document_filters(spark: SparkSession, root: str) -> DataFrame:
     return audit_filters(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is covered by strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    cut = cut_repeats(documents(spark, root), length=400)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by pattern, a digest of the pattern spans, and all spans."""
     found = find_secrets(documents(spark, root))
