@@ -255,13 +255,14 @@ def repeated_stretches(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return sort_runs(batches, length)
 
-    found = materialize(texts.where(F.octet_length("bytes") >= length).mapInArrow(find, RUN).withColumn("part", bucket_of("doc", buckets=256)))
+    found = materialize(texts.where(F.octet_length("bytes") >= length).mapInArrow(find, RUN))
     anchored = found.where(F.col("anchor").isNotNull())
     runs = materialize(anchored.groupBy("anchor", "run").agg(F.sum("times").alias("n"), F.min(F.struct("doc", "first", "count")).alias("place")))
-    alike = spread_lookup(anchored, runs.where("n > 1").select("anchor", "run"), ["anchor", "run"], "part")
+    # The many rows of one run or anchor are on the left, where adaptive execution splits them.
+    alike = anchored.select("run", "doc", "first", "count").join(runs.where("n > 1").select("run"), "run", "left_semi")
     # Runs with one anchor that differ somewhere: one of each kind is cut out of its text.
     met = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    spots = spread_lookup(runs.withColumn("part", bucket_of("run", buckets=256)), met, ["anchor"], "part").select(
+    spots = runs.select("anchor", "n", "place").join(met, "anchor").select(
         "place.doc", F.struct("anchor", "place.first", "place.count", (F.col("n") == 1).alias("alone"), (F.col("kinds") > crowd).alias("crowded")).alias("spot"))
     pieces = materialize(texts.join(spots.groupBy("doc").agg(F.collect_list("spot").alias("spots")), "doc").select("doc", "bytes", "spots").mapInArrow(
         cut, "anchor long, doc binary, first int, count int, alone boolean, crowded boolean, bytes binary"))
