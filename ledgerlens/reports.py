@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, contracts, jobs, miners, quality, results, scams, storage
+from ledgerlens.plans import activity, chain, contracts, jobs, miners, quality, results, scams, storage
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import export_lines as lines_src
 from ledgerlens.sources.tables import (
@@ -341,3 +341,17 @@ def block_fullness_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def top_deployers(spark: SparkSession, root: str) -> DataFrame:
     return activity.top_deployers(read_transactions(spark, root))
+
+
+# The main chain and the completeness of the export
+
+def canonical_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return chain.canonical_blocks(read_blocks(spark, root))
+
+
+def settled_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    return chain.settled_ledger_job(read_transactions(spark, root), read_blocks(spark, root), _published(spark))
+
+
+def export_coverage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return chain.export_coverage_monthly(read_transactions(spark, root), read_blocks(spark, root))
