@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="ledger folder with one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="new folder for the result")
     parser.add_argument("--format", choices=sorted(WRITERS), default="parquet")
+    parser.add_argument("--publish-to", help="folder in which jobs publish their results, each run in a new one")
     parser.add_argument("--list", action="store_true", help="print the query names and exit")
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
@@ -49,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.publish_to:
+        spark.conf.set(reports.PUBLISH_SETTING, args.publish_to)
     try:
         WRITERS[args.format](getattr(reports, args.query)(spark, args.root), args.output)
     finally:

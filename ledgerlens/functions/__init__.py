@@ -7,6 +7,8 @@ from ledgerlens.functions.columns import (
     WEI_TYPE,
     ascii_lower,
     double_sum,
+    double_total,
+    exact_sum,
     hex_digits,
     month_label,
     ratio,
@@ -24,6 +26,8 @@ __all__ = [
     "WEI_TYPE",
     "ascii_lower",
     "double_sum",
+    "double_total",
+    "exact_sum",
     "hex_digits",
     "month_label",
     "ratio",

@@ -80,6 +80,17 @@ def double_sum(amount: Column | str) -> Column:
     return F.coalesce(F.try_sum(c).cast("double"), F.sum(c.cast("double")))
 
 
+def exact_sum(part: Column | str) -> Column:
+    """Sum of partial sums as exact decimal; NULL beyond 38 digits or if a part was."""
+    c = _col(part)
+    return F.when(F.count(c) == F.count(F.lit(1)), F.try_sum(c))
+
+
+def double_total(part: Column | str, double_part: Column | str) -> Column:
+    """Sum of partial sums as double: the exact one where it has up to 38 digits, else that of `double_part`."""
+    return F.coalesce(exact_sum(part).cast("double"), F.sum(_col(double_part)))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-cases ASCII letters only, leaving every other character unchanged."""
     return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

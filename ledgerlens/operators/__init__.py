@@ -1,8 +1,7 @@
-"""Reusable operators: size-checked address matching, rankings and heavy hitters."""
+"""Reusable operators: size-checked address matching, rankings, components and ancestors."""
 
 from ledgerlens.operators.ancestors import ancestor_jumps
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.frequent import frequent_item_summary, heavy_hitters
 from ledgerlens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, listings, maybe_broadcast
 from ledgerlens.operators.topk import top_k, top_k_per_group
 
@@ -11,8 +10,6 @@ __all__ = [
     "ancestor_jumps",
     "connected_components",
     "fits_broadcast",
-    "frequent_item_summary",
-    "heavy_hitters",
     "listings",
     "maybe_broadcast",
     "top_k",

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import double_sum, month_label, ratio, row_count
 from ledgerlens.functions.columns import SECONDS_PER_DAY
-from ledgerlens.operators import heavy_hitters, top_k
+from ledgerlens.operators import top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
 from ledgerlens.session import materialize
 
@@ -141,10 +141,14 @@ def monthly_gas_price_quantiles(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY
                     F.col("q")[2].alias("p99"))
 
 
-def approx_heavy_recipients(tx: DataFrame, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
-    """`to_address, est_count`: recipients with at least `share` of dated rows, error below `epsilon`."""
-    rows = dated(tx).where(F.col("to_address").isNotNull()).select("to_address")
-    return heavy_hitters(rows, "to_address", share=share, epsilon=epsilon)
+def approx_heavy_recipients(tx: DataFrame, share: float = 0.01) -> DataFrame:
+    """`to_address, est_count`: recipients with at least `share` of dated rows.
+
+    Exact counts: tasks send one row per recipient, however often it was paid.
+    """
+    rows = dated(tx).where(F.col("to_address").isNotNull())
+    counts = rows.groupBy("to_address").agg(row_count().alias("est_count"))
+    return counts.where(F.col("est_count") >= share * rows.count())
 
 
 def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
@@ -180,7 +184,7 @@ def reciprocal_pairs(tx: DataFrame) -> DataFrame:
 def daily_activity(tx: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """`day, tx_count, total_wei, avg_gas_price` per UTC day of dated transactions.
 
-    `total_wei` sums usable values (0 when none); `avg_gas_price` is the exact
+    `total_wei` sums usable values (0 when none, NULL beyond 38 digits); `avg_gas_price` is the exact
     mean over rows with a gas price. `first_day` and `last_day` (inclusive)
     restrict the result to a window, for example around a chain fork; they
     are turned into epoch-second bounds on `block_timestamp`, so the range is
@@ -195,7 +199,7 @@ def daily_activity(tx: DataFrame, first_day: date | None = None, last_day: date
         "day", F.date_from_unix_date(F.floor(F.col("block_timestamp") / F.lit(SECONDS_PER_DAY)).try_cast("int")))
     return rows.groupBy("day").agg(
         row_count().alias("tx_count"),
-        F.coalesce(F.sum("wei"), F.lit(0).cast("decimal(38,0)")).alias("total_wei"),
+        F.when(F.count("wei") > 0, F.try_sum("wei")).otherwise(F.lit(0).cast("decimal(38,0)")).alias("total_wei"),
         ratio(F.sum(F.col("gas_price").cast("decimal(38,0)")), F.count("gas_price")).alias("avg_gas_price"))
 
 
@@ -212,3 +216,35 @@ def top_deployers(tx: DataFrame, k: int = 10) -> DataFrame:
                  .groupBy("from_address").agg(row_count().alias("creation_count"),
                                               F.sum("gas").alias("total_gas")))
     return top_k(creations, k, F.col("creation_count").desc(), F.col("from_address").asc())
+
+
+def daily_value_window(tx: DataFrame, event_day: date, days: int = 30) -> DataFrame:
+    """`day, day_offset, in_window, tx_count, total_wei, avg_gas_price` around an event such as a chain fork.
+
+    All days are returned; `in_window` marks those at most `days` from the event.
+    """
+    offset = F.date_diff("day", F.lit(event_day))
+    return daily_activity(tx).select("day", offset.alias("day_offset"), F.abs(offset).between(0, days).alias("in_window"),
+                                     "tx_count", "total_wei", "avg_gas_price")
+
+
+NONCES_PER_RANGE = 1 << 16
+
+
+def nonce_gaps(tx: DataFrame) -> DataFrame:
+    """`from_address, first_missing, last_missing, missing_count`: the runs of nonces that no row of a sender has.
+
+    A sender numbers its transactions from 0, so a gap shows transactions that
+    were not exported. Sequences are cut into ranges: gaps within a range are found
+    by one task each, gaps between ranges from the ranges' ends, so a sender with a
+    large share of all rows is spread over many tasks.
+    """
+    seen = (tx.where("nonce >= 0").select("from_address", "nonce").distinct()
+            .withColumn("range", F.floor(F.col("nonce") / NONCES_PER_RANGE)))
+    within = Window.partitionBy("from_address", "range").orderBy("nonce")
+    inner = seen.select("from_address", F.lag("nonce").over(within).alias("before"), F.col("nonce").alias("after")).where(F.col("before").isNotNull())
+    ends = seen.groupBy("from_address", "range").agg(F.min("nonce").alias("after"), F.max("nonce").alias("last"))
+    between = ends.select("from_address", F.coalesce(F.lag("last").over(Window.partitionBy("from_address").orderBy("range")), F.lit(-1)).alias("before"), "after")
+    return (inner.union(between).where("after - before > 1")
+            .select("from_address", (F.col("before") + 1).alias("first_missing"), (F.col("after") - 1).alias("last_missing"),
+                    (F.col("after") - F.col("before") - 1).alias("missing_count")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_label, ratio, row_count
+from ledgerlens.functions import ascii_lower, month_label, ratio, row_count
 from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, listings, top_k, top_k_per_group
 from ledgerlens.plans.common import MONTH, dated, labelled, usable, with_wei
 
@@ -255,3 +255,27 @@ def bytecode_clone_families(tx: DataFrame, contracts: DataFrame,
     return (families.join(family_wei, "code_hash", "left")
             .select("code_hash", "addresses", "listings",
                     F.coalesce("total_wei", F.lit(0).cast("decimal(38,0)")).alias("total_wei")))
+
+
+def contract_function_calls(tx: DataFrame, contracts: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`address, selector, tx_count, callers, declared`: the functions called on each contract.
+
+    A call's input begins with 0x and eight hex digits, the function's selector, in
+    any letter case. `declared` tells whether a listing of the address names it.
+    Calls are first summed per caller, so the callers of a busy contract are
+    counted by many tasks.
+    """
+    calls = dated(tx).where(F.col("to_address").isNotNull() & F.substring("input", 1, 10).rlike("^0[xX][0-9a-fA-F]{8}"))
+    addresses = contracts.where(F.col("address").isNotNull()).select(F.col("address").alias("to_address")).distinct()
+    small = fits_broadcast(contracts.select("address"), broadcast_limit)
+    if small:
+        calls = calls.join(F.broadcast(addresses), "to_address", "left_semi")
+    per_caller = (calls.groupBy("to_address", ascii_lower(F.substring("input", 1, 10)).alias("selector"), "from_address")
+                  .agg(row_count().alias("n")))
+    called = per_caller.groupBy("to_address", "selector").agg(F.sum("n").alias("tx_count"), F.count("from_address").alias("callers"))
+    if not small:
+        called = called.join(addresses, "to_address", "left_semi")
+    declared = (contracts.select(F.col("address").alias("to_address"), F.explode(F.split("function_sighashes", ",")).alias("selector"))
+                .select("to_address", ascii_lower(F.trim("selector")).alias("selector"), F.lit(True).alias("named")).distinct())
+    return called.join(declared, ["to_address", "selector"], "left").select(
+        F.col("to_address").alias("address"), "selector", "tx_count", "callers", F.coalesce("named", F.lit(False)).alias("declared"))

@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import SCAM_UNIT, double_sum, ratio, row_count, scaled
+from ledgerlens.functions import SCAM_UNIT, double_sum, exact_sum, ratio, row_count
 from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, listings, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled
 from ledgerlens.plans.contracts import top_contracts_by_value
 from ledgerlens.plans.miners import top_miners_by_size
-from ledgerlens.plans.scams import receipts
+from ledgerlens.plans.scams import receipts, scaled_total
 from ledgerlens.plans.storage import block_storage_savings
 from ledgerlens.session import materialize
 from ledgerlens.sinks import run_folder, write_csv, write_json, write_parquet
@@ -33,8 +33,22 @@ from ledgerlens.sources.export_lines import (
     parse_contract_lines,
     parse_scam_lines,
     parse_transaction_lines,
+    read_export_files,
 )
 
+# What each published result tells, by its fields: report, job, result, item, category, amount, count.
+PUBLISHED = [
+    ("activity", "monthly_activity_job", "tx_count", "month", None, None, "tx_count"),
+    ("avg_value", "monthly_activity_job", "avg_value", "month", None, "avg_value_wei", None),
+    ("top_contracts", "top_contracts_job", "top_contracts", "address", None, "total_wei", None),
+    ("top_miners", "top_miners_job", "top_miners", "miner", None, "total_size", None),
+    ("scam_months", "scam_value_job", "by_month_category", "month", "category", "value_scaled", "tx_count"),
+    ("scam_ids", "scam_value_job", "by_scam", "scam_id", None, "value_scaled", "tx_count"),
+    ("gas_price", "gas_trends_job", "gas_price", "month", None, "total_gas_price", "tx_count"),
+    ("contract_gas", "gas_trends_job", "contract_gas", "month", None, "contract_gas", "contract_tx_count"),
+    ("hex_lengths", "block_storage_job", "block_storage", "column_name", None, "hex_chars", None),
+]
+
 
 def _publish(result: DataFrame, path: str) -> DataFrame:
     """Writes a single-output job's result as JSON and returns the published rows, read back."""
@@ -56,8 +70,7 @@ def monthly_activity_job(lines: DataFrame, out_root: str, started: datetime | No
     result = materialize(labelled(monthly, "tx_count", "avg_value_wei"))
     folder = run_folder(out_root, "monthly_activity_job", started)
     write_json(result.select("month", "tx_count"), f"{folder}/tx_count")
-    write_json(result.where(F.col("avg_value_wei").isNotNull()).select("month", "avg_value_wei"),
-               f"{folder}/avg_value")
+    write_json(result.select("month", "avg_value_wei"), f"{folder}/avg_value")
     return result
 
 
@@ -82,12 +95,11 @@ def _scam_grain(lines: DataFrame, broadcast_limit: int) -> DataFrame:
     tx = parse_transaction_lines(lines).where(F.col("value").isNotNull())
     return materialize(receipts(tx, _scam_register(lines), broadcast_limit)
                        .groupBy(MONTH, "category", "scam_id")
-                       .agg(F.sum("wei_sum").alias("total_wei"), F.sum("n").alias("tx_count")))
+                       .agg(exact_sum("wei_sum").alias("wei_sum"), F.sum("wei_double").alias("wei_double"), F.sum("n").alias("tx_count")))
 
 
 def _rollup(grain: DataFrame, keys: list[str], unit: float) -> DataFrame:
-    return (grain.groupBy(*keys).agg(F.sum("total_wei").alias("total_wei"), F.sum("tx_count").alias("tx_count"))
-            .withColumn("value_scaled", scaled("total_wei", unit)))
+    return grain.groupBy(*keys).agg(scaled_total(unit).alias("value_scaled"), F.sum("tx_count").alias("tx_count"))
 
 
 def scam_value_job(lines: DataFrame, out_root: str, unit: float = SCAM_UNIT, started: datetime | None = None,
@@ -123,7 +135,7 @@ def scam_report_job(lines: DataFrame, out_root: str, k: int = 5, unit: float = S
     folder = run_folder(out_root, "scam_report_job", started)
     write_csv(per_scam, f"{folder}/scam_totals")
     write_csv(series, f"{folder}/category_series")
-    write_json(top.limit(1).select(F.col("scam_id").alias("most_lucrative_scam_id")),
+    write_json(top_k(top, 1, F.col("avg_scaled").desc(), F.col("scam_id").asc()).select(F.col("scam_id").alias("most_lucrative_scam_id")),
                f"{folder}/most_lucrative")
     return top
 
@@ -166,8 +178,7 @@ def gas_trends_job(lines: DataFrame, out_root: str, started: datetime | None = N
                                     broadcast_limit))
     folder = run_folder(out_root, "gas_trends_job", started)
     write_json(result.select("month", "total_gas_price", "tx_count"), f"{folder}/gas_price")
-    write_json(result.where(F.col("contract_tx_count") > 0)
-               .select("month", "contract_gas", "contract_tx_count"), f"{folder}/contract_gas")
+    write_json(result.select("month", "contract_gas", "contract_tx_count"), f"{folder}/contract_gas")
     return result
 
 
@@ -200,3 +211,29 @@ def ledger_ingest_job(lines: DataFrame, out_root: str, started: datetime | None
     read = lines.groupBy("source").agg(row_count().alias("lines_read"))
     return (read.join(F.broadcast(kept_counts), "source", "left")
             .select("source", "lines_read", F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept")))
+
+
+def text_reports_job(spark: SparkSession, exports: dict[str, str], out_root: str, started: datetime | None = None) -> DataFrame:
+    """Runs the six reporting jobs on raw text exports and publishes their nine results below `out_root`.
+
+    `exports` maps transactions, blocks, contracts and scams to the path (or glob)
+    of their text files. The run's own folder holds one folder per job. Returns all
+    published records as read back: `report, item, category, amount, tx_count`.
+    """
+    started = started or datetime.now(timezone.utc)
+    folder = run_folder(out_root, "text_reports_job", started)
+    lines = None
+    for source in PARSERS:
+        read = read_export_files(spark, exports[source], source)
+        lines = read if lines is None else lines.union(read)
+    for job in (monthly_activity_job, top_contracts_job, top_miners_job, scam_value_job, gas_trends_job, block_storage_job):
+        job(lines, folder, started=started)
+    records = None
+    for report, job, result, item, category, amount, count in PUBLISHED:
+        fields = {item: "string", category: "string", amount: "double", count: "bigint"}
+        read = spark.read.schema(", ".join(f"{f} {t}" for f, t in fields.items() if f)).json(f"{folder}/{job}/run=*/{result}")
+        columns = [(F.col(f) if f else F.lit(None)).cast(t).alias(name)
+                   for (name, t), f in zip({"item": "string", "category": "string", "amount": "double", "tx_count": "bigint"}.items(), (item, category, amount, count))]
+        read = read.select(F.lit(report).alias("report"), *columns)
+        records = read if records is None else records.union(read)
+    return records

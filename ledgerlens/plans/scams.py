@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import SCAM_UNIT, double_sum, month_label, ratio, row_count, scaled
-from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, fits_broadcast, top_k
+from ledgerlens.functions import SCAM_UNIT, double_total, exact_sum, month_label, ratio, row_count, scaled
+from ledgerlens.operators import DEFAULT_BROADCAST_ROWS, connected_components, fits_broadcast, maybe_broadcast, top_k
 from ledgerlens.plans.common import MONTH, dated, labelled, usable
 
 STANDARD_CATEGORIES = ("Phishing", "Scamming", "Fake ICO")
@@ -48,25 +48,36 @@ def scam_transactions(tx: DataFrame, scams: DataFrame,
 
 def receipts(tx: DataFrame, scams: DataFrame,
              broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Matches as `scam_id, category, address, month_start, wei_sum, n`, ready to be summed.
+    """Matches as `scam_id, category, address, month_start, wei_sum, wei_double, n`, ready to be summed.
 
     With a broadcast register each row is one match (`n` = 1); otherwise a row
-    is the pre-aggregate of one recipient and month.
+    is the pre-aggregate of one recipient and month. `wei_sum` is exact, and
+    NULL beyond 38 digits; `wei_double` stands in for it then.
     """
     reg, small = _register(scams, broadcast_limit)
     rows = usable(tx).where(F.col("to_address").isNotNull())
     if small:
-        part = rows.select("to_address", MONTH, F.col("wei").alias("wei_sum"),
+        part = rows.select("to_address", MONTH, F.col("wei").alias("wei_sum"), F.col("wei").cast("double").alias("wei_double"),
                            F.lit(1).cast("bigint").alias("n"))
     else:
-        part = rows.groupBy("to_address", MONTH).agg(F.sum("wei").alias("wei_sum"), row_count().alias("n"))
+        part = rows.groupBy("to_address", MONTH).agg(*wei_sums(), row_count().alias("n"))
     return (part.join(reg, part["to_address"] == reg["address"])
-            .select("scam_id", "category", "address", MONTH, "wei_sum", "n"))
+            .select("scam_id", "category", "address", MONTH, "wei_sum", "wei_double", "n"))
+
+
+def wei_sums() -> tuple[F.Column, F.Column]:
+    """`wei_sum` and `wei_double` of a group of usable rows."""
+    return F.try_sum("wei").alias("wei_sum"), F.sum(F.col("wei").cast("double")).alias("wei_double")
+
+
+def scaled_total(unit: float) -> F.Column:
+    """Scaled sum of receipts, whatever their number of digits."""
+    return scaled(double_total("wei_sum", "wei_double"), unit)
 
 
 def _scaled_totals(df: DataFrame, keys: list[str], unit: float) -> DataFrame:
     return (df.groupBy(*keys)
-            .agg(F.try_sum("wei_sum").alias("total_wei"), scaled(double_sum("wei_sum"), unit).alias("value_scaled"),
+            .agg(exact_sum("wei_sum").alias("total_wei"), scaled_total(unit).alias("value_scaled"),
                  F.sum("n").alias("tx_count"))
             .withColumn("avg_scaled", F.col("value_scaled") / F.col("tx_count")))
 
@@ -158,10 +169,9 @@ def scam_category_totals(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNI
                          broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`category, value_scaled, tx_count, scam_count` over the whole span."""
     agg = (receipts(tx, scams, broadcast_limit).groupBy("category")
-           .agg(F.sum("wei_sum").alias("total_wei"), F.sum("n").alias("tx_count"),
+           .agg(scaled_total(unit).alias("value_scaled"), F.sum("n").alias("tx_count"),
                 F.count_distinct("scam_id").alias("scam_count")))
-    return agg.select("category", scaled("total_wei", unit).alias("value_scaled"), "tx_count",
-                      "scam_count")
+    return agg.select("category", "value_scaled", "tx_count", "scam_count")
 
 
 def unpaid_scams(tx: DataFrame, scams: DataFrame,
@@ -224,13 +234,12 @@ def scam_category_pivot(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNIT
     """`month, phishing, scamming, fake_ico`: scaled receipts of the three standard categories."""
     reg = scams.where(F.col("category").isin(*STANDARD_CATEGORIES))
     pivoted = (receipts(tx, reg, broadcast_limit).groupBy(MONTH)
-               .pivot("category", list(STANDARD_CATEGORIES)).agg(F.sum("wei_sum")))
+               .pivot("category", list(STANDARD_CATEGORIES)).agg(scaled_total(unit)))
     names = {"Phishing": "phishing", "Scamming": "scamming", "Fake ICO": "fake_ico"}
-    return labelled(pivoted, *[F.coalesce(scaled(F.col(f"`{c}`"), unit), F.lit(0.0)).alias(n)
+    return labelled(pivoted, *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(n)
                                for c, n in names.items()])
 
 
-
 def scam_status_receipts(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNIT,
                          broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`status, value_scaled, tx_count, scam_count`: receipts by the register's status of each scam row.
@@ -243,11 +252,37 @@ def scam_status_receipts(tx: DataFrame, scams: DataFrame, unit: float = SCAM_UNI
     small = fits_broadcast(reg, broadcast_limit)
     rows = usable(tx).where(F.col("to_address").isNotNull())
     if small:
-        part = rows.select("to_address", F.col("wei").alias("wei_sum"), F.lit(1).cast("bigint").alias("n"))
+        part = rows.select("to_address", F.col("wei").alias("wei_sum"), F.col("wei").cast("double").alias("wei_double"), F.lit(1).cast("bigint").alias("n"))
         reg = F.broadcast(reg)
     else:
-        part = rows.groupBy("to_address").agg(F.sum("wei").alias("wei_sum"), row_count().alias("n"))
+        part = rows.groupBy("to_address").agg(*wei_sums(), row_count().alias("n"))
     matched = part.join(reg, part["to_address"] == reg["address"])
-    agg = matched.groupBy("status").agg(F.sum("wei_sum").alias("total_wei"), F.sum("n").alias("tx_count"),
+    agg = matched.groupBy("status").agg(scaled_total(unit).alias("value_scaled"), F.sum("n").alias("tx_count"),
                                         F.count_distinct("scam_id").alias("scam_count"))
-    return agg.select("status", scaled("total_wei", unit).alias("value_scaled"), "tx_count", "scam_count")
+    return agg.select("status", "value_scaled", "tx_count", "scam_count")
+
+
+def scam_campaigns(tx: DataFrame, scams: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`campaign_id, scam_count, address_count, tx_count, total_wei` of scams that share collecting addresses.
+
+    Scams belong together when a chain of shared addresses links them, and the
+    smallest id names the campaign. A transaction counts once, however often its
+    address is listed. Every address links its scams to the smallest of them, so an
+    address listed under very many scams adds no more links than listings.
+    """
+    listed = scams.select(F.col("id").alias("scam_id"), "address").distinct()
+    first = listed.where(F.col("address").isNotNull()).groupBy("address").agg(F.min("scam_id").alias("first_id"))
+    joined = connected_components(listed.join(first, "address"), "scam_id", "first_id")
+    members = listed.join(joined, listed["scam_id"] == joined["node"], "left").select(
+        F.coalesce("component", "scam_id").alias("campaign_id"), "scam_id", "address")
+    campaigns = members.groupBy("campaign_id").agg(F.count_distinct("scam_id").alias("scam_count"), F.count_distinct("address").alias("address_count"))
+    collecting = members.where(F.col("address").isNotNull()).select("campaign_id", F.col("address").alias("to_address")).distinct()
+    small = fits_broadcast(scams, broadcast_limit)
+    rows = usable(tx).select("to_address", F.col("wei").alias("wei_sum"), F.lit(1).cast("long").alias("n"))
+    if not small:  # one row per recipient and task, so a hot address doesn't weigh on the join
+        rows = rows.groupBy("to_address").agg(F.try_sum("wei_sum").alias("wei_sum"), F.sum("n").alias("n"))
+    paid = (rows.join(maybe_broadcast(collecting, small), "to_address").groupBy("campaign_id")
+            .agg(F.sum("n").alias("tx_count"), exact_sum("wei_sum").alias("total_wei")))
+    return campaigns.join(paid, "campaign_id", "left").select(
+        "campaign_id", "scam_count", "address_count", F.coalesce("tx_count", F.lit(0)).cast("long").alias("tx_count"),
+        F.when(F.col("tx_count").isNull(), F.lit(0).cast("decimal(38,0)")).otherwise(F.col("total_wei")).alias("total_wei"))

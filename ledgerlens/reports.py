@@ -3,12 +3,13 @@
 A ledger folder holds one Parquet dataset per table (`transactions.parquet`,
 `blocks.parquet`, `contracts.parquet`, `scams.parquet`, `export_lines.parquet`).
 Each function reads the tables it needs and returns the query's lazy
-DataFrame. Jobs that publish results write them below the session's shared
-checkpoint folder (`ledgerlens.session.checkpoint_root`).
+DataFrame. Jobs publish their results in the folder that `PUBLISH_SETTING` names.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import activity, chain, contracts, jobs, miners, quality, results, scams, storage
@@ -23,8 +24,12 @@ from ledgerlens.sources.tables import (
 )
 
 
+# Names the folder that jobs publish in; unset, it lies below the shared checkpoint folder.
+PUBLISH_SETTING = "spark.ledgerlens.publish.dir"
+
+
 def _published(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/published"
+    return spark.conf.get(PUBLISH_SETTING, None) or f"{checkpoint_root(spark)}/published"
 
 
 # Monthly activity and value
@@ -284,6 +289,12 @@ def scam_report_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.scam_report_job(read_export_lines(spark, root), _published(spark))
 
 
+def text_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """All reporting jobs over raw text files in `root`: one file or folder per source, named like it."""
+    exports = {source: f"{root.rstrip('/')}/{source}" for source in lines_src.PARSERS}
+    return jobs.text_reports_job(spark, exports, _published(spark))
+
+
 def ledger_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ledger_ingest_job(read_export_lines(spark, root), _published(spark))
 
@@ -355,3 +366,22 @@ def settled_ledger_job(spark: SparkSession, root: str) -> DataFrame:
 
 def export_coverage_monthly(spark: SparkSession, root: str) -> DataFrame:
     return chain.export_coverage_monthly(read_transactions(spark, root), read_blocks(spark, root))
+
+
+# Patterns in who pays whom, and what is called
+
+def scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_campaigns(read_transactions(spark, root), read_scams(spark, root))
+
+
+def contract_function_calls(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_function_calls(read_transactions(spark, root), read_contracts(spark, root))
+
+
+def daily_value_window(spark: SparkSession, root: str) -> DataFrame:
+    """The days around 16 October 2017, when a planned fork changed fees and rewards."""
+    return activity.daily_value_window(read_transactions(spark, root), date(2017, 10, 16))
+
+
+def nonce_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return activity.nonce_gaps(read_transactions(spark, root))

@@ -12,9 +12,7 @@ from tests.conftest import data_dir
 
 WRITING = {"monthly_activity_job", "top_contracts_job", "top_miners_job", "scam_value_job", "gas_trends_job",
            "block_storage_job", "scam_report_job", "ledger_ingest_job", "result_json_roundtrip",
-           "result_csv_roundtrip", "read_nested_result", "settled_ledger_job"}
-# The heavy-hitter summary is the one operator that runs Arrow batches in Python.
-PYTHON_ALLOWED = {"approx_heavy_recipients"}
+           "result_csv_roundtrip", "read_nested_result", "settled_ledger_job", "text_reports_job"}
 NAMES = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
                if f.__module__ == reports.__name__ and not n.startswith("_") and n not in WRITING)
 
@@ -22,8 +20,7 @@ NAMES = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_uses_built_in_operators(spark, name):
     plan = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
-    if name not in PYTHON_ALLOWED:
-        assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name.startswith(("top_", "most_lucrative", "first_months")) and not name.endswith("per_month"):
         assert "TakeOrderedAndProject" in plan

@@ -44,7 +44,7 @@ def test_csv_round_trip_keeps_text_nulls_and_exponents(spark, tmp_path):
 
 
 def test_json_round_trip_keeps_exact_decimals(spark, tmp_path):
-    rows = [("0xa", Decimal("84155363699941680000000000")), ("0xb", Decimal("9" * 38))]
+    rows = [("0xa", Decimal("1234567890123456789012345678")), ("0xb", Decimal("9" * 38))]
     schema = "address string, total_wei decimal(38,0)"
     path = write_json(spark.createDataFrame(rows, schema), f"{tmp_path}/out")
     back = read_json_result(spark, path, spark.createDataFrame([], schema).schema).collect()
@@ -52,11 +52,11 @@ def test_json_round_trip_keeps_exact_decimals(spark, tmp_path):
 
 
 def test_positional_array_round_trip(spark, tmp_path):
-    rows = [("2018-04", 212180115965, 429220), ("2015-09", 1567904257, 2581)]
+    rows = [("2018-04", 3000000000007, 40), ("2015-09", 12345, 2)]
     df = spark.createDataFrame(rows, "month string, total_gas long, tx_count long")
     path = write_positional_array(df, f"{tmp_path}/out", "month", ["total_gas", "tx_count"])
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-"))
-    assert text.strip() == '[["2015-09",[1567904257,2581]], ["2018-04",[212180115965,429220]]]'
+    assert text.strip() == '[["2015-09",[12345,2]], ["2018-04",[3000000000007,40]]]'
     back = read_positional_records(spark, path, {"month": ("$[0]", "string"), "total_gas": ("$[1][0]", "bigint"),
                                                  "tx_count": ("$[1][1]", "bigint")})
     assert_same_rows(back.collect(), rows)
