@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, chain, contracts, jobs, miners, quality, results, scams, storage
+from ledgerlens.plans import activity, addresses, chain, contracts, forecast, jobs, miners, quality, resemblance, results, scams, storage
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import export_lines as lines_src
 from ledgerlens.sources.tables import (
@@ -385,3 +385,26 @@ def daily_value_window(spark: SparkSession, root: str) -> DataFrame:
 
 def nonce_gaps(spark: SparkSession, root: str) -> DataFrame:
     return activity.nonce_gaps(read_transactions(spark, root))
+
+
+def scam_like_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return resemblance.scam_like_recipients(read_transactions(spark, root), read_scams(spark, root))
+
+
+# Single addresses, and what comes next
+
+def address_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.address_daily_balance(read_transactions(spark, root))
+
+
+def address_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.address_profile_job(read_transactions(spark, root), read_blocks(spark, root), read_contracts(spark, root),
+                                         read_scams(spark, root), _published(spark))
+
+
+def address_rank(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.address_rank(read_transactions(spark, root))
+
+
+def gas_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.gas_price_forecast(read_transactions(spark, root))

@@ -9,8 +9,11 @@ from ledgerlens.streaming.aggregates import (
 )
 from ledgerlens.streaming.changelog import read_current, read_summed, run_available, run_available_batches
 from ledgerlens.streaming.ingest import ingest_transaction_files, read_ingested
+from ledgerlens.streaming.upkeep import current_transactions, keep_ledger_totals
 
 __all__ = [
+    "current_transactions",
+    "keep_ledger_totals",
     "ingest_transaction_files",
     "read_current",
     "read_ingested",

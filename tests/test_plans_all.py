@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 
 WRITING = {"monthly_activity_job", "top_contracts_job", "top_miners_job", "scam_value_job", "gas_trends_job",
            "block_storage_job", "scam_report_job", "ledger_ingest_job", "result_json_roundtrip",
-           "result_csv_roundtrip", "read_nested_result", "settled_ledger_job", "text_reports_job"}
+           "result_csv_roundtrip", "read_nested_result", "settled_ledger_job", "text_reports_job", "address_profile_job"}
 NAMES = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
                if f.__module__ == reports.__name__ and not n.startswith("_") and n not in WRITING)
 
