@@ -173,15 +173,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, id_col: str
 
     Texts are compared in lower case (A-Z only), by shingles of `words` words.
     A null or blank text has fingerprint zero and is linked like any other.
-    Rows that repeat an id are alike. Null ids are linked too, but name a
-    component only if it has no other id. An empty table gives an empty result.
+    Rows that repeat an id are alike. Null ids are linked and link others too, but
+    name a component only if it has no other id. An empty table gives an empty result.
     """
     rows = materialize(fingerprints(docs, words, id_col, text_col).withColumn("run", bucket_of("doc_id", buckets=runs)))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    named = distinct.where(F.col("id").isNotNull())
-    components = connected_components(near_links(named, bits))
-    labels = named.join(components, named["id"] == components["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    labels = distinct.where(F.col("id").isNull()).select("fingerprint", F.col("id").alias("component_id")).union(labels)
+    # Fingerprints are linked, whoever has them; the smallest id in reach then names each component.
+    components = connected_components(near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), bits))
+    joined = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"), bucket_of("fingerprint", buckets=runs).alias("run"))
+    names = joined.groupBy("component").agg(F.min("id").alias("component_id"))
+    labels = spread_lookup(joined, names, ["component"], "run").select("fingerprint", "component_id")
     return spread_lookup(rows, labels, ["fingerprint"], "run").select(
         F.col("doc_id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -5,8 +5,9 @@ where each member lies and its hash. So damage to stored bytes, whether in a
 body, a header or a length, costs only the records that it hits. For the audit,
 the stored bytes of every record are hashed with their place in the file, and
 runs of `FAN_OUT` neighbours are hashed together, level by level, up to one
-root per file. Replicas with equal roots are equal. Otherwise only the branches
-that differ are followed down, to the records and byte ranges that are damaged.
+root per file. Bytes that belong to no record, and records out of order, count
+too, so replicas with equal roots are equal in every byte. Otherwise only the
+branches that differ are followed down, to the records that are damaged.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import gzip
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -31,7 +33,7 @@ EMPTY = gzip.compress(b"", 6, mtime=0)
 MARK = 32
 PLACE = [("node", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("url", pa.string())]
 INDEX = pa.schema([("file", pa.string()), *PLACE, ("mark", pa.binary()), ("hash", pa.binary())])
-LEAVES = pa.schema([("file", pa.string()), *PLACE, ("hash", pa.binary())])
+LEAVES = pa.schema([("file", pa.string()), *PLACE, ("hash", pa.binary()), ("state", pa.string())])
 
 
 def warc_records(pages: DataFrame, date: str, url_col: str = "url", body_col: str = "html") -> DataFrame:
@@ -111,12 +113,12 @@ def _members(data: bytes) -> Iterator[dict]:
         at = end
 
 
-def stored_hashes(data: bytes, starts: list[int], ends: list[int], marks: list[bytes], hashes: list[bytes]) -> list[bytes]:
-    """The hash of each indexed record as it is stored now, also where bytes lost or added before it have moved it."""
-    found = [hashlib.sha256(data[a:b]).digest() for a, b in zip(starts, ends)]
-    taken, shift = {a for a, now, then in zip(starts, found, hashes) if now == then}, 0
+def stored_places(data: bytes, starts: list[int], ends: list[int], marks: list[bytes], hashes: list[bytes]) -> list[int | None]:
+    """Where each indexed record lies now, also where bytes lost or added before it have moved it; None if it is damaged."""
+    places = [a if hashlib.sha256(data[a:b]).digest() == then else None for a, b, then in zip(starts, ends, hashes)]
+    taken, shift = {a for a in places if a is not None}, 0
     for i, (start, end, mark, then) in enumerate(zip(starts, ends, marks, hashes)):
-        if found[i] == then:
+        if places[i] is not None:
             continue
         at = start + shift
         if at < 0 or at in taken or hashlib.sha256(data[at:at + end - start]).digest() != then:
@@ -128,27 +130,58 @@ def stored_hashes(data: bytes, starts: list[int], ends: list[int], marks: list[b
                 place = data.find(mark, place + 1)
             if place < 0:
                 continue
-        found[i], shift = then, at - start
+        places[i], shift = at, at - start
         taken.add(at)
+    return places
+
+
+def record_states(data: bytes, starts: list[int], ends: list[int], marks: list[bytes], hashes: list[bytes]) -> list[tuple[bytes, str | None]]:
+    """The hash of each indexed record as it is stored now, and its state where its own bytes are intact but not all is well.
+
+    A record is 'moved' if one that should follow it comes first, and 'extended'
+    if bytes that belong to no record lie beside it. Such bytes between the
+    neighbours of a damaged record are taken for what is left of it.
+    """
+    places = stored_places(data, starts, ends, marks, hashes)
+    found = [(then, None) if at is not None else (hashlib.sha256(b"damaged" + data[a:b]).digest(), None)
+             for at, a, b, then in zip(places, starts, ends, hashes)]
+    damaged = [i for i, at in enumerate(places) if at is None]
+
+    def mark(i: int, state: str, what: bytes) -> None:
+        found[i] = hashlib.sha256(found[i][0] + state.encode() + hashlib.sha256(what).digest()).digest(), state
+
+    end, last, most = 0, -1, -1
+    for at, i in [*sorted((at, i) for i, at in enumerate(places) if at is not None), (len(data), len(places))]:
+        lost_between = bisect_right(damaged, last) < bisect_left(damaged, i)
+        if at > end and not lost_between and (last >= 0 or i < len(places)):
+            mark(last if last >= 0 else i, "extended", data[end:at])
+        if i < most:
+            mark(i, "moved", b"")
+        if i < len(places):
+            end, last, most = at + ends[i] - starts[i], i, max(most, i)
     return found
 
 
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
-    """The leaves of the tree: file, node (place in the file), start, end, url, hash of the stored bytes.
+    """The leaves of the tree: file, node (place in the file), start, end, url, hash of the stored bytes, state.
 
-    One file is held in memory at a time.
+    A file that the index doesn't know is one leaf. One file is held in memory at a time.
     """
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, data, records in zip(*(batch.column(i) for i in range(3))):
-                records = records.as_py()
-                now = stored_hashes(data.as_py(), *([r[c] for r in records] for c in ("start", "end", "mark", "hash")))
-                yield pa.RecordBatch.from_pylist([{"file": file.as_py(), **r, "hash": h} for r, h in zip(records, now)], LEAVES)
+                data, records = data.as_py(), records.as_py()
+                if records is None:
+                    whole = {"file": file.as_py(), "node": 0, "start": 0, "end": len(data), "url": "", "hash": hashlib.sha256(data).digest()}
+                    yield pa.RecordBatch.from_pylist([whole] if data else [], LEAVES)
+                    continue
+                now = record_states(data, *([r[c] for r in records] for c in ("start", "end", "mark", "hash")))
+                yield pa.RecordBatch.from_pylist([{"file": file.as_py(), **r, "hash": h, "state": s} for r, (h, s) in zip(records, now)], LEAVES)
 
     index = spark.read.parquet(f"{path}/_index")
     by_file = index.groupBy("file").agg(F.array_sort(F.collect_list(F.struct(*index.columns[1:]))).alias("records"))  # of one file
-    files = _stored_files(spark, path).join(by_file, "file").select("file", "content", "records")
-    return files.mapInArrow(hashed, "file string, node long, start long, end long, url string, hash binary")
+    files = _stored_files(spark, path).join(by_file, "file", "left").select("file", "content", "records")
+    return files.mapInArrow(hashed, "file string, node long, start long, end long, url string, hash binary, state string")
 
 
 def parents(nodes: DataFrame) -> DataFrame:
@@ -170,11 +203,14 @@ def merkle_levels(leaves: DataFrame) -> list[DataFrame]:
 
 
 def audit_replicas(spark: SparkSession, path: str, replica: str) -> DataFrame:
-    """The records in which two folders of WARC files differ; none if the folders are equal.
+    """The records in which two folders of WARC files differ; none if the files are equal in every byte.
 
     Returns file, record (place in the file), url, start and end (its range of
     stored bytes), and fault: 'changed' (also if it can't be read any more),
-    'missing' (only in `path`) or 'added' (only in `replica`).
+    'missing' (only in `path`), 'added' (only in `replica`; also a whole file that
+    its index doesn't know), 'moved' (out of order) or 'extended' (beside bytes
+    that belong to no record). Pages that repeat give equal records, told apart by
+    their place.
     """
     ours, theirs = merkle_levels(record_hashes(spark, path)), merkle_levels(record_hashes(spark, replica))
     top = max(len(ours), len(theirs))
@@ -193,4 +229,5 @@ def audit_replicas(spark: SparkSession, path: str, replica: str) -> DataFrame:
                                .select("file", "node", *(F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in a.columns if c not in ("file", "node", "hash")),
                                        F.when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "added")
                                        .otherwise("changed").alias("fault")))
-    return suspects.select("file", F.col("node").alias("record"), "url", "start", "end", "fault")
+    fault = F.when(F.col("fault") == "changed", F.coalesce("state", "fault")).otherwise(F.col("fault"))
+    return suspects.select("file", F.col("node").alias("record"), "url", "start", "end", fault.alias("fault"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 import re
 
 import numpy as np
@@ -57,6 +58,19 @@ def test_null_ids_join_groups_but_do_not_name_them(spark):
     assert got == [("3", "3"), ("7", "7"), ("None", "7"), ("None", "None")]
 
 
+def test_null_ids_link_others(spark):
+    rows = []
+    for i in range(90):
+        words = made_up_text(100 + i % 3, 120).split()
+        words[i] = "changed"
+        rows.append((None if i % 3 else i, " ".join(words)) if i % 2 else (None, " ".join(words)))
+    group = components({i: plain_fingerprint(t) for i, (_, t) in enumerate(rows)})
+    least = {g: min((rows[i][0] for i in group if group[i] == g and rows[i][0] is not None), default=None) for g in group.values()}
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(group.values())) < len(set(t for _, t in rows))
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter((d, least[group[i]]) for i, (d, _) in enumerate(rows))
+
+
 def test_links_join_what_all_pairs_join_in_a_crowded_group(spark):
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(3)]

@@ -6,7 +6,7 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.warc import _member, _members, audit_replicas, record_hashes, stored_hashes, warc_records, write_warc
+from ledgerlens.llm.warc import _member, _members, audit_replicas, record_hashes, record_states, warc_records, write_members, write_warc
 from ledgerlens.session import work_folder
 
 DATE = "2020-01-01T00:00:00Z"
@@ -61,7 +61,7 @@ def test_damaged_bytes_cost_only_the_records_they_hit():
     starts = columns[0]
 
     def lost(damaged: bytes) -> list[int]:
-        return [i for i, (now, r) in enumerate(zip(stored_hashes(damaged, *columns), index)) if now != r["hash"]]
+        return [i for i, ((now, _), r) in enumerate(zip(record_states(damaged, *columns), index)) if now != r["hash"]]
 
     at = starts[7] + 30
     assert lost(data) == []
@@ -70,3 +70,42 @@ def test_damaged_bytes_cost_only_the_records_they_hit():
     assert lost(data[:at] + data[at + 1:]) == [7]
     assert lost(data[:at] + b"more" + data[at:starts[20] + 5] + data[starts[20] + 9:]) == [7, 20]
     assert lost(data[:starts[61] + 9]) == [61]
+
+
+def test_added_and_reordered_data_is_found():
+    # Corrupted on purpose: records and other bytes added at every kind of place, and halves swapped.
+    data = b"".join(members := [_member(f"WARC/1.0\r\nWARC-Target-URI: http://p{i}.example/\r\n\r\npage {i}".encode()) for i in range(40)])
+    index = list(_members(data))
+    columns = [[r[c] for r in index] for c in ("start", "end", "mark", "hash")]
+
+    def states(damaged: bytes) -> dict[int, str]:
+        found = record_states(damaged, *columns)
+        assert all((now == r["hash"]) == (state is None) for (now, state), r in zip(found, index))
+        return {i: state for i, (_, state) in enumerate(found) if state}
+
+    def joined(*parts) -> bytes:
+        return b"".join(b"".join(p) if isinstance(p, list) else p for p in parts)
+
+    new = _member(b"WARC/1.0\r\n\r\nnew")
+    assert states(data) == {}
+    assert states(joined(members[:9], new, members[9:])) == {8: "extended"}
+    assert states(data + new) == states(data + b"\0") == {39: "extended"}
+    assert states(b"junk" + data) == {0: "extended"}
+    assert states(joined(members[20:], members[:20])) == dict.fromkeys(range(20), "moved")
+    assert states(joined(members[:5], members[4:])) == {4: "extended"}
+
+
+def test_audit_reports_added_bytes_and_files(spark):
+    folder = work_folder(spark, "test_warc")
+    records = warc_records(made_up_pages(spark, 40).coalesce(1), DATE)
+    write_warc(records, f"{folder}/a")
+    members = [bytes(r["content"]) for r in spark.read.format("binaryFile").load(f"{folder}/a").collect()]
+    one = spark.createDataFrame([(bytearray(members[0] + b"more"),)], "member binary").coalesce(1)
+    write_members(one, f"{folder}/b")
+    spark.read.parquet(f"{folder}/a/_index").write.parquet(f"{folder}/b/_index")
+    assert [(r["record"], r["fault"]) for r in audit_replicas(spark, f"{folder}/a", f"{folder}/b").collect()] == [(43, "extended")]
+    write_members(spark.createDataFrame([(bytearray(b"x"),), (bytearray(b"y"),)], "member binary").repartition(2), f"{folder}/c")
+    spark.read.parquet(f"{folder}/a/_index").limit(0).write.parquet(f"{folder}/c/_index")
+    spark.read.parquet(f"{folder}/a/_index").limit(0).write.parquet(f"{folder}/none/_index")
+    spark.createDataFrame([], "value string").write.text(f"{folder}/none/files")
+    assert {r["fault"] for r in audit_replicas(spark, f"{folder}/none", f"{folder}/c").collect()} == {"added"}
