@@ -30,7 +30,7 @@ from ledgerlens.session import materialize
 ANCHOR_SHARE = 0.375
 PLACE_BITS = 24
 PART_BYTES = 1 << PLACE_BITS - 1  # a longer text is searched for anchors in overlapping parts
-SORTED_AT_ONCE = 4_000_000
+SORTED_AT_ONCE = 1_500_000
 # Runs with one anchor that may meet in one suffix array; those of a more common anchor are cut into single stretches.
 CROWD = 500
 BASE = np.uint64(0x9E3779B97F4A7C15)
