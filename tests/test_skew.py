@@ -18,7 +18,8 @@ from tests.conftest import LEDGER_TABLES, data_dir, duckdb_over
 
 SKEW_QUERIES = ["duplicate_transactions", "value_by_recipient", "top_contracts_by_value",
                 "monthly_contract_gas", "address_case_variants", "monthly_active_addresses",
-                "reciprocal_pairs", "scam_victim_counts", "competing_blocks"]
+                "reciprocal_pairs", "scam_victim_counts", "competing_blocks", "contract_function_calls", "nonce_gaps",
+                "export_coverage_monthly", "address_daily_balance", "scam_campaigns"]
 
 
 @pytest.fixture(scope="module")
