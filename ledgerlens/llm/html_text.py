@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from html.parser import HTMLParser
 from unicodedata import east_asian_width
 
@@ -31,10 +31,14 @@ IMPLIED_END = {
 } | dict.fromkeys(ROWS, (ROWS | {"tr", "caption", "colgroup"}, frozenset(("table",))))
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "legend", "summary", "figcaption"}
 PARAGRAPH_SCOPE = frozenset(("td", "th", "button", "caption", "object", "table"))
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-# Lists and tables nested deeper than this are laid out as plain blocks.
-DEEPEST = 60
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# Lists nested deeper than this are indented no further, and tables have each cell on a line of its own:
+# indentation alone would otherwise grow with the square of the depth.
+DEEPEST = 250
 SPACES = re.compile(r"[ \t\n\f\r]+")
+# Yields the layouts it waits for, is sent their lines, and returns its own.
+Layout = Generator["Layout", list[str], list[str]]
 
 
 class Element:
@@ -46,7 +50,12 @@ class Element:
     def shown(self) -> bool:
         a = self.attributes
         return not (self.tag in HIDDEN or "hidden" in a or self.tag == "input" and (a.get("type") or "").lower() == "hidden"
-                    or UNSEEN.search(a.get("style") or "") or self.tag == "dialog" and "open" not in a)
+                    or NOT_DISPLAYED.search(a.get("style") or "") or self.tag == "dialog" and "open" not in a)
+
+    def seen(self, around: bool) -> bool:
+        """Whether text in here is visible; elements take that from those around them unless they set it."""
+        given = VISIBILITY.findall(self.attributes.get("style") or "")
+        return given[-1].lower() == "visible" if given else around
 
 
 class TreeBuilder(HTMLParser):
@@ -163,102 +172,166 @@ class Page:
         self.lines += lines
 
 
-def table_lines(table: Element, depth: int) -> list[str]:
-    """The rows of a table as lines with aligned columns; a cell of many lines takes as many rows."""
-    lines, rows = [], []
-    parts = [(table, c) for c in reversed(table.children)]
+def span_of(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes; 0 means all that are left."""
+    number = re.match(r"\s*([0-9]{1,9})", cell.attributes.get(name) or "1")
+    return min(int(number[1]) or most, most) if number else 1
+
+
+def table_lines(table: Element, depth: int, seen: bool) -> Layout:
+    """The rows of a table as lines with aligned columns; a cell of many lines takes as many rows.
+
+    The text of a cell that spans rows stands in the first of them.
+    """
+    lines: list[str] = []
+    rows: list[list[tuple[int, int, list[str]]]] = []  # column, columns taken and lines of each cell
+    taken: dict[int, int] = {}  # the row from which on a column is free again
+    parts = [(c, seen) for c in reversed(table.children)]
     while parts:
-        parent, part = parts.pop()
+        part, seen = parts.pop()
         if isinstance(part, str) or part.tag not in ROWS | CELLS | {"tr"}:
             outside = Element("div", {})  # captions and text outside cells come before the rows
             outside.children = [part]
-            lines += layout(outside, depth)
+            lines += yield layout(outside, depth, seen)
         elif part.shown() and part.tag in ROWS:
-            parts += [(part, c) for c in reversed(part.children)]
+            taken.clear()
+            parts += [(c, part.seen(seen)) for c in reversed(part.children)]
         elif part.shown():
             cells = [part] if part.tag in CELLS else [c for c in part.children if not isinstance(c, str) or c.strip()]
-            rows.append([layout(c, depth) for c in cells if not isinstance(c, str) and c.shown()])
-            rows[-1] += [[c.strip()] for c in cells if isinstance(c, str)]
-    widths: list[int] = []
+            row, column = [], 0
+            for cell in sorted(cells, key=lambda c: isinstance(c, str)):  # text outside cells comes last
+                if not isinstance(cell, str) and not cell.shown():
+                    continue
+                while taken.get(column, 0) > len(rows):
+                    column += 1
+                if isinstance(cell, str):
+                    row.append((column, 1, [cell.strip()] if part.seen(seen) else []))
+                    column += 1
+                    continue
+                across, down = span_of(cell, "colspan", 1000), span_of(cell, "rowspan", 65_534)
+                row.append((column, across, (yield layout(cell, depth, part.seen(seen)))))
+                if down > 1:
+                    taken |= dict.fromkeys(range(column, column + across), len(rows) + down)
+                column += across
+            rows.append(row)
+    widths: dict[int, int] = {}  # only of columns in which a cell starts
+    for column, across, cell in (c for row in rows for c in row):
+        widths[column] = max([widths.get(column, 0), *map(width, cell if across == 1 else [])])
+    for column, across, cell in (c for row in rows for c in row if c[1] > 1):
+        inside = [c for c in range(column, column + across) if c in widths]
+        room = sum(widths[c] + 2 for c in inside) - 2
+        widths[inside[-1]] += max([0, *(width(x) - room for x in cell)])
+    starts, end = {}, 0
+    for column in sorted(widths):
+        starts[column], end = end, end + widths[column] + 2
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(width, cell)])
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c + " " * (w - width(c)) for c, w in zip(cells, widths)).rstrip())
+        for k in range(max((len(cell) for _, _, cell in row), default=0)):
+            line, end = [], 0
+            for column, _, cell in row:
+                if k < len(cell):
+                    line.append(" " * (starts[column] - end) + cell[k])
+                    end = starts[column] + width(cell[k])
+            lines.append("".join(line).rstrip())
     return lines
 
 
-def layout(root: Element, depth: int = 0) -> list[str]:
-    """The lines of an element's visible text. Keeps its own stack, so no depth of nesting is too much."""
-    page = Page()
+def layout(root: Element, depth: int = 0, seen: bool = True) -> Layout:
+    """The lines of an element's visible text; `seen` tells whether the elements around it are visible."""
+    page, seen = Page(), root.seen(seen)
     # Steps still to take: a child to lay out within its parent, or a function to call.
-    steps: list = [(c, root.tag in ("pre", "textarea"), [0]) for c in reversed(root.children)]
+    steps: list = [(c, root.tag in ("pre", "textarea"), [0], seen) for c in reversed(root.children)]
     while steps:
         step = steps.pop()
         if callable(step):
             step()
             continue
-        node, keep_spaces, counter = step
+        node, keep_spaces, counter, seen = step
         if isinstance(node, str):
-            page.text(node, keep_spaces)
-        elif not node.shown():
+            if seen:
+                page.text(node, keep_spaces)
+            continue
+        if not node.shown():
+            continue
+        around, seen = seen, node.seen(seen)
+        if node.tag == "br":
+            if seen:
+                page.end_line(always=True)
+            continue
+        if node.tag in ("img", "input"):
+            if seen:
+                page.text(node.attributes.get("alt" if node.tag == "img" else "value") or "", False)
             continue
-        elif node.tag == "br":
-            page.end_line(always=True)
-        elif node.tag in ("img", "input"):
-            page.text(node.attributes.get("alt" if node.tag == "img" else "value") or "", False)
-        elif node.tag == "table" and depth < DEEPEST:
+        if node.tag == "table" and depth < DEEPEST:
             page.end_line()
             page.gap = True
-            page.block(table_lines(node, depth + 1))
+            page.block((yield table_lines(node, depth + 1, seen)))
             page.gap = True
-        elif node.tag == "li" and depth < DEEPEST:
-            page.end_line()
+            continue
+        marker = ""
+        if node.tag == "li":
             counter[0] += 1
             marker = f"{counter[0]}. " if counter[1:] else "- "
-            inner = layout_item(node, depth + 1)
+        if marker and seen and depth < DEEPEST:
+            page.end_line()
+            inner = yield layout_item(node, depth + 1, around)
             page.block([(marker if i == 0 else " " * len(marker)) + line if line else "" for i, line in enumerate(inner or [""])])
-        else:
-            block, spaced = node.tag in BLOCK or node.tag in CELLS, node.tag in SPACED
-
-            def edge(block: bool = block, spaced: bool = spaced) -> None:
-                if block:
-                    page.end_line()
-                page.gap |= spaced
-
-            edge()
-            steps.append(edge)
-            numbering = counter
-            if node.tag in ("ol", "ul", "menu", "dir"):
-                start = node.attributes.get("start") or "1"
-                numbering = [int(start) - 1 if re.fullmatch(r"-?[0-9]{1,9}", start) else 0, True] if node.tag == "ol" else [0]
-            steps += [(c, keep_spaces or node.tag in ("pre", "textarea"), numbering) for c in reversed(node.children)]
+            continue
+        block, spaced = node.tag in BLOCK or node.tag in CELLS, node.tag in SPACED
+
+        def edge(block: bool = block, spaced: bool = spaced) -> None:
+            if block:
+                page.end_line()
+            page.gap |= spaced
+
+        edge()
+        if marker and seen:
+            page.text(marker, False)
+        steps.append(edge)
+        numbering = counter
+        if node.tag in ("ol", "ul", "menu", "dir"):
+            start = node.attributes.get("start") or "1"
+            numbering = [int(start) - 1 if re.fullmatch(r"-?[0-9]{1,9}", start) else 0, True] if node.tag == "ol" else [0]
+        steps += [(c, keep_spaces or node.tag in ("pre", "textarea"), numbering, seen) for c in reversed(node.children)]
     page.end_line()
     return page.lines
 
 
-def layout_item(item: Element, depth: int) -> list[str]:
+def layout_item(item: Element, depth: int, seen: bool) -> Layout:
     """A list item's lines; nested lists follow without an empty line."""
-    lines = layout(item, depth)
+    lines = yield layout(item, depth, seen)
     return [x for i, x in enumerate(lines) if x or not re.match(r"\s*(?:- |-?\d+\. )", lines[i + 1] if i + 1 < len(lines) else "")]
 
 
+def finished(waiting: Layout) -> list[str]:
+    """The lines of a layout. Layouts yield those they wait for, which keeps nested ones off Python's call stack."""
+    stack, lines = [waiting], None
+    while stack:
+        try:
+            inner = stack[-1].send(lines)
+        except StopIteration as done:
+            stack.pop()
+            lines = done.value
+        else:
+            stack.append(inner)
+            lines = None
+    return lines
+
+
 def visible_text(html: str | None) -> str:
     """All visible text of a page; '' for a null or empty one."""
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(layout(builder.root)).strip("\n") if builder.root.shown() else ""
+    return "\n".join(finished(layout(builder.root))).strip("\n") if builder.root.shown() else ""
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """`id_col` and the visible `text` of every page, nothing cut.
 
     Block elements start new lines, paragraphs, lists and tables are set off by
-    empty lines, list items carry their marker, and table columns are aligned.
+    empty lines, list items carry their marker, and table columns are aligned,
+    also around cells that span columns or rows. Lists within over `DEEPEST`
+    others are indented no further, and tables so deep are not aligned.
     A null page gives an empty text; rows that repeat are all kept.
     """
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

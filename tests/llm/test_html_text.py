@@ -37,3 +37,30 @@ def test_odd_rows(spark):
     got = sorted((str(r["page_id"]), r["text"]) for r in extract_text(pages).collect())
     assert got == [("1", ""), ("2", "a"), ("2", "a"), ("3", ("word " * 50_000).strip()), ("None", "a")]
     assert extract_text(pages.limit(0)).collect() == []
+
+
+SPANS = {
+    "<table><tr><th colspan=2>Both names of it<th>N<tr><td rowspan=2>a<td>b<td>1<tr><td>c<td>2</table>":
+        "Both names of it  N\na  b              1\n   c              2",
+    "<table><tr><td colspan=100>wide title<tr><td>a<td>b</table>": "wide title\na  b",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    "<table><tbody><tr><td rowspan=9>a<td>b<tbody><tr><td>c<td>d</table>": "a  b\nc  d",
+    "<table><tr><td colspan=x rowspan=-1>a<td>b<tr><td>c<td>d</table>": "a  b\nc  d",
+}
+
+
+@pytest.mark.parametrize("html", SPANS)
+def test_cells_that_span_columns_or_rows(html):
+    assert visible_text(html) == SPANS[html]
+
+
+def test_visible_parts_of_invisible_elements():
+    assert visible_text("a<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b></div>b") == "a\nyes\nb"
+    assert visible_text("<ul style='visibility:hidden'><li>no<li style='visibility:visible'>yes</ul>") == "- yes"
+    assert visible_text("<table style='visibility:hidden'><tr><td>no<td style='visibility:visible'>yes</table>").strip() == "yes"
+
+
+def test_lists_keep_their_markers_at_any_depth():
+    text = visible_text("<ul><li>x" * 400)
+    assert text.count("- x") == 400
+    assert text.split("\n")[200] == "  " * 200 + "- x"
