@@ -8,6 +8,7 @@ file system and a lost executor costs only its own tasks:
 - `blocks`: documents in ascending id order. A block holds the frames of some
   neighbouring documents one after another, and for each its id, number of
   token ids and end offset, so one document is read without its neighbours.
+  Its first and last id let a search by id skip all other blocks.
 - `parts`: the number of ids before each part of the order.
 """
 
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,9 @@ from ledgerlens.llm.spread import sample_rows
 from ledgerlens.llm.tokens import shared_encoder
 
 BLOCK_BYTES = 250_000
-BLOCKS = ("part int, first_start long, doc_ids array<long>, n_tokens array<int>, ends array<int>, "
+# Parquet skips whole pages, so a page holds few blocks.
+BLOCKS_A_PAGE = 4
+BLOCKS = ("part int, first_start long, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, ends array<int>, "
           "width int, dictionary string, frames binary")
 
 
@@ -64,7 +69,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def write_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = shared_encoder(tokenizer_path), _compressor(dictionary, level)
-        schema = pa.schema([("part", pa.int32()), ("first_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+        schema = pa.schema([("part", pa.int32()), ("first_start", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("n_tokens", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())), ("width", pa.int32()),
                             ("dictionary", pa.string()), ("frames", pa.binary())])
         part, start = TaskContext.get().partitionId(), 0
@@ -72,7 +77,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         def block() -> pa.RecordBatch:
             ends = np.cumsum([len(f) for f in frames])
-            row = [part, start, doc_ids, counts, ends, width, digest, b"".join(frames)]
+            first_id = next((i for i in doc_ids if i is not None), None)  # null ids come first
+            row = [part, start, first_id, doc_ids[-1], doc_ids, counts, ends, width, digest, b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
@@ -90,7 +96,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield block()
 
     (docs.repartitionByRange(F.col("id")).sortWithinPartitions("id")
-     .mapInArrow(write_blocks, BLOCKS).write.parquet(f"{path}/blocks"))
+     .mapInArrow(write_blocks, BLOCKS)
+     .write.option("parquet.page.row.count.limit", BLOCKS_A_PAGE).parquet(f"{path}/blocks"))
 
     totals = (spark.read.parquet(f"{path}/blocks").groupBy("part")
               .agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n")))
@@ -98,12 +105,18 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start")).write.parquet(f"{path}/parts")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
     """One row per stored document: doc_id, start (ids of all documents before it), n_tokens, ids.
 
     `ids` is binary, little-endian unsigned 32-bit integers. Each document is
     decompressed by itself. A block written with another dictionary is an error.
+
+    With `doc_ids`, only those documents are read: Spark skips the blocks whose
+    ids lie elsewhere, and no other document of a block is decompressed. Ids
+    that the store lacks give no row. Each id adds to the filter that Spark
+    plans, so for many thousands read the whole store and join it.
     """
+    wanted = None if doc_ids is None else frozenset(doc_ids)
     stored = spark.read.parquet(f"{path}/dictionary").first()
     dictionary, digest = bytes(stored["dictionary"]), stored["sha256"]
     if hashlib.sha256(dictionary).hexdigest() != digest:
@@ -118,12 +131,17 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError(f"a block of {path} was written with dictionary {row['dictionary']}")
                 counts, ends, frames = np.array(row["n_tokens"], np.int64), row["ends"], memoryview(row["frames"])
                 starts = row["part_start"] + row["first_start"] + np.cumsum(counts) - counts
-                ids = [np.frombuffer(unpack.decompress(frames[a:b]), f"<u{row['width']}").astype("<u4").tobytes()
-                       for a, b in zip([0, *ends], ends)]
+                at = [k for k, doc_id in enumerate(row["doc_ids"]) if wanted is None or doc_id in wanted]
+                ids = [np.frombuffer(unpack.decompress(frames[ends[k - 1] if k else 0:ends[k]]), f"<u{row['width']}").astype("<u4").tobytes()
+                       for k in at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts), pa.array(counts), pa.array(ids, pa.binary())],
+                    [pa.array([row["doc_ids"][k] for k in at], pa.int64()), pa.array(starts[at], pa.int64()), pa.array(counts[at], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     parts = spark.read.parquet(f"{path}/parts")  # one row per write task
-    return (spark.read.parquet(f"{path}/blocks").join(F.broadcast(parts), "part")
+    blocks = spark.read.parquet(f"{path}/blocks")
+    if wanted is not None:
+        inside = [(F.col("first_id") <= i) & (F.col("last_id") >= i) for i in sorted(wanted)]
+        blocks = blocks.where(reduce(or_, inside, F.lit(False)))
+    return (blocks.join(F.broadcast(parts), "part")
             .mapInArrow(read_blocks, "doc_id long, start long, n_tokens long, ids binary"))

@@ -60,3 +60,26 @@ def test_no_documents(spark, no_docs, tokenizer_path):
     path = work_folder(spark, "test_store")
     write_token_store(no_docs, path, tokenizer_path)
     assert read_token_store(spark, path).collect() == []
+
+
+def test_single_documents_are_read_without_their_neighbours(spark, tokenizer_path):
+    docs = spark.createDataFrame([(i, f"short text number {i}") for i in [*range(0, 600, 2), 8]] + [(None, "x")], "doc_id long, text string")
+    path, broken = work_folder(spark, "test_store"), work_folder(spark, "test_store")
+    write_token_store(docs, path, tokenizer_path)
+    whole = {(r["doc_id"], r["start"], bytes(r["ids"])) for r in read_token_store(spark, path).collect()}
+
+    def damaged(row):  # made-up damage: of all frames, only those of documents 8 and 300 stay readable
+        frames, ends = bytearray(row["frames"]), row["ends"]
+        for doc_id, a, b in zip(row["doc_ids"], [0, *ends], ends):
+            if doc_id not in (8, 300):
+                frames[a:b] = bytes(b - a)
+        return (*row[:-1], frames)
+
+    blocks = spark.read.parquet(f"{path}/blocks")
+    spark.createDataFrame([damaged(r) for r in blocks.collect()], blocks.schema).write.parquet(f"{broken}/blocks")
+    for table in ("dictionary", "parts"):
+        spark.read.parquet(f"{path}/{table}").write.parquet(f"{broken}/{table}")
+    got = [(r["doc_id"], r["start"], bytes(r["ids"])) for r in read_token_store(spark, broken, [8, 300, 301, -5]).collect()]
+    assert len(got) == 3
+    assert set(got) == {r for r in whole if r[0] in (8, 300)}
+    assert read_token_store(spark, path, []).collect() == []
