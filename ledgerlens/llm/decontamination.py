@@ -258,7 +258,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     (share of the item's words found in order) and word (about where in the
     text). Word counts, latent space and search cover all items and all documents
     in full. The answer is `answer_col` or, without it, the item's
-    five rarest words that the corpus has; over half of its words must be there.
+    five rarest words that the corpus has; over half of its words must be there,
+    in the passage or near it. An answer's words need not be in the item's text.
 
     Null and blank texts and items match nothing. Rows that repeat are all
     reported, null ids too. A benchmark may have any number of items: about
@@ -268,7 +269,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     given = benchmark.select(*columns).where(F.length(F.trim("text")) > 0)
     parts = -(-given.count() // items_at_once)
     stored = materialize(given.repartition(max(parts, 1)).select(F.monotonically_increasing_id().alias("item"), F.spark_partition_id().alias("part"), *given.columns))
-    vocabulary = {r["word"]: i for i, r in enumerate(distinct_words(stored).orderBy("word").collect())}
+    texts = stored.select("text").unionAll(stored.select(F.col("answer").alias("text")))
+    vocabulary = {r["word"]: i for i, r in enumerate(distinct_words(texts).orderBy("word").collect())}
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item long, cosine double, common double, word long"
 
@@ -281,9 +283,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     numbered = materialize(numbered_words(rows, vocabulary))
     frequency, uses, n_docs = term_counts(numbered, len(vocabulary))
     weights = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
-    weights[frequency == 0] = 0  # words that no document has can match nothing
     items = materialize(numbered_words(stored.withColumnRenamed("item", "id"), vocabulary))
     item_uses = term_counts(items, len(vocabulary))[1]
+    # Words that no document has can match nothing; those of answers alone are looked up, but make no passage more or less alike.
+    weights[(frequency == 0) | (item_uses == 0)] = 0
     share = max(float(uses @ weights**2), 1.0) / max(float(item_uses @ weights**2), 1e-9)
     latent = latent_terms(numbered, items, share, weights, rank)
     table = docs.sparkSession.sparkContext.broadcast((latent * weights[:, None]).astype(np.float32))

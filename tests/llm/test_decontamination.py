@@ -57,6 +57,16 @@ def test_a_given_answer_must_be_there(spark):
     assert [(r["doc_id"], r["item_id"]) for r in got] == [(7, 1)]
 
 
+def test_an_answer_outside_the_items_text_is_looked_for(spark):
+    text, answer = made_up_text(5, 40), "zylophant quorbix"
+    benchmark = spark.createDataFrame([(1, text, answer)], "item_id long, text string, answer string")
+    around = made_up_text(6, 50), made_up_text(7, 50)
+    docs = spark.createDataFrame([(7, f"{around[0]} {text} {answer} {around[1]}"), (8, f"{around[0]} {text} {around[1]}"),
+                                  (9, f"{around[0]} {answer} {around[1]}")], "doc_id long, text string")
+    got = benchmark_leaks(docs, benchmark, answer_col="answer").collect()
+    assert [(r["doc_id"], r["item_id"]) for r in got] == [(7, 1)]
+
+
 def test_an_item_in_a_third_of_all_documents_is_found(spark):
     items = [made_up_text(700 + i, 20) for i in range(30)]
     rare = " ".join(items[1:]).split()
