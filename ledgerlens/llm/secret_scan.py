@@ -45,7 +45,7 @@ class Shapes(dict):
     def __missing__(self, word: str) -> int:
         core = word.strip("\"'`,;.()[]{}<>|")
         digits = sum(c.isdigit() for c in core)
-        kinds = re.sub(r"(.)\1+", r"\1", "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in core[:80]))
+        kinds = re.sub(r"(.)\1+", r"\1", "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in core))
         shape = min(len(core), 47) // 4  # 0 to 11, under 16
         shape |= min(len(kinds) // 3, 7) << 4
         shape |= (0 if not digits else 1 if 3 * digits < len(core) else 2 if digits < len(core) else 3) << 7
@@ -156,8 +156,11 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
-def training_samples(text: str, shapes: Shapes, around: int = 12) -> list[tuple[np.ndarray, int, np.ndarray]]:
-    """Stretches of `around` words on both sides of known secrets, of other words with digits, and of the middle, with their tags."""
+def training_samples(text: str, shapes: Shapes, around: int = 12, stretches: int = 30, odd_words: int = 10) -> list[tuple[np.ndarray, int, np.ndarray]]:
+    """Stretches of `around` words on both sides of known secrets, of other words with digits, and of the middle, with their tags.
+
+    A text gives at most `stretches`, of which `odd_words` are around other words with digits.
+    """
     words = words_of(text)
     found = np.fromiter(map(shapes.__getitem__, words), np.int64, len(words))
     starts = np.cumsum([0, *(len(w) + 1 for w in words)])
@@ -175,23 +178,27 @@ def training_samples(text: str, shapes: Shapes, around: int = 12) -> list[tuple[
     odd = (found & 3 << 7 > 0) & (tags == OUTSIDE)
     # Odd words beside the name of a secret may be secrets that no pattern knows: they are no counterexamples.
     named = np.convolve(found & 1 << 10 > 0, [1, 1, 1])[:len(found)] > 0
-    centres += np.flatnonzero(odd & ~named)[:10].tolist()
+    centres += np.flatnonzero(odd & ~named)[:odd_words].tolist()
     kind = text_kind(found)
-    parts = [slice(max(0, c - around), c + around) for c in centres[:30]]
+    parts = [slice(max(0, c - around), c + around) for c in centres[:stretches]]
     return [(found[p], kind, tags[p]) for p in parts if not (odd & named)[p].any()]
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = 3000) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = 3000,
+                 train_stretches: int = 12_000, stretches: int = 30, odd_words: int = 10) -> DataFrame:
     """All secrets in every whole text.
 
     Returns per row: `id_col` and `spans`, an array of (start, end, kind) by
     start, in code points with the end exclusive. Kinds are assign (a named
     value), access (a cloud access key), hex (a long hexadecimal number) and
     tagged: a word, or several in a row such as a key block, that only the field
-    finds, never one that overlaps others.
+    finds. Words that another kind covers are left out of it.
 
-    The field is trained on at most `train_docs` texts, picked by a hash of the
+    The field is trained on about `train_docs` texts, picked by a hash of the
     text: half of them hold a name or sign of a secret, if there are so many.
+    Each gives at most `stretches` stretches of words, `odd_words` of them
+    around words with digits that are no secrets, and all give at most
+    `train_stretches`. These bounds hold for training alone: every whole text is searched.
     A null text counts as empty. Rows that repeat are alike.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -202,7 +209,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         shapes = Shapes()
         for batch in batches:
             for draw, text in zip(batch.column(0), batch.column(1)):
-                found = training_samples(text.as_py(), shapes)
+                found = training_samples(text.as_py(), shapes, stretches=stretches, odd_words=odd_words)
                 yield pa.RecordBatch.from_arrays([pa.array([draw.as_py()] * len(found), pa.int64()), pa.array([s.tolist() for s, _, _ in found], pa.list_(pa.int64())),
                                                   pa.array([k for _, k, _ in found], pa.int32()), pa.array([t.tolist() for _, _, t in found], pa.list_(pa.int64()))],
                                                  names=["draw", "shapes", "kind", "tags"])
@@ -213,7 +220,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         | (F.col("draw") < int(min(1.0, 25 * train_docs / total) * 1_000_000)) & likely)
     drawn = picked.mapInArrow(samples, "draw long, shapes array<long>, kind int, tags array<long>")
     field = Field()
-    field.learn([(np.array(r["shapes"]), r["kind"], np.array(r["tags"])) for r in drawn.orderBy("draw", "shapes", "tags").limit(4 * train_docs).collect()])
+    field.learn([(np.array(r["shapes"]), r["kind"], np.array(r["tags"])) for r in drawn.orderBy("draw", "shapes", "tags").limit(train_stretches).collect()])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Shapes()
@@ -226,10 +233,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             tagged = field.tag(own, text_kind(own))
             if tagged:
                 starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+                covered = np.zeros(len(words), bool)
+                for start, end, _ in found:
+                    a, b = np.searchsorted(starts, [start, end - 1], "right") - 1
+                    covered[a:b + 1] = True
                 for a, b in tagged:
-                    start, end = int(starts[a]), int(starts[b + 1]) - 1
-                    if start < end and all(e <= start or s >= end for s, e, _ in found):
-                        found.append((start, end, "tagged"))
+                    free = np.flatnonzero(~covered[a:b + 1]) + a
+                    for run in np.split(free, np.flatnonzero(np.diff(free) > 1) + 1):
+                        if len(run) and starts[run[0]] < starts[run[-1] + 1] - 1:
+                            found.append((int(starts[run[0]]), int(starts[run[-1] + 1]) - 1, "tagged"))
             return [{"start": s, "end": e, "kind": k} for s, e, k in sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))]
 
         for batch in batches:
