@@ -40,7 +40,7 @@ class _Shapes(dict):
     def __missing__(self, word: str) -> str:
         if len(self) > MAX_COUNTED:
             self.clear()
-        self[word] = shape = shape_of(word[:64])
+        self[word] = shape = shape_of(word)
         return shape
 
 
@@ -91,35 +91,43 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("ngram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
 
 
-def ngram_weights(counts: DataFrame, deviations: float = 4.0, least: float = 0.7, most: int = 200_000) -> dict[int, float]:
-    """log(target rate / raw rate) of the n-grams where the rates truly differ.
+def ngram_weights(counts: DataFrame, deviations: float = 4.0, least: float = 0.7) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams, ascending, where the rates truly differ, and log(target rate / raw rate) of each.
 
     An n-gram counts if its target documents are over `deviations` standard
     deviations off the number that the raw rate makes likely, and the ratio's
-    logarithm is `least` or more. The model keeps the `most` surest.
+    logarithm is `least` or more. With 4 deviations either number is over 6, so
+    there is at most one such n-gram per three that the target documents hold,
+    and the model's size depends on them, not on the corpus.
     """
     total = counts.agg(F.sum("raw"), F.sum("target")).first()
     if not total[0] or not total[1]:
-        return {}
+        return np.empty(0, np.int64), np.empty(0)
     expected = F.col("raw") * F.lit(total[1] / total[0])
     rated = counts.select("ngram", F.log((F.col("target") + 1) / (expected + 1)).alias("weight"),
                           F.abs(2 * (F.sqrt(F.col("target") + 0.4) - F.sqrt(expected + 0.4))).alias("off"))
     sure = rated.where((F.col("off") >= deviations) & (F.abs("weight") >= least))
-    return {r["ngram"]: r["weight"] for r in sure.orderBy(F.desc("off"), "ngram").limit(most).collect()}
+    found = sure.select("ngram", "weight").toArrow()
+    order = np.argsort(found["ngram"].to_numpy())
+    return found["ngram"].to_numpy()[order], found["weight"].to_numpy()[order]
 
 
-def importance(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
+def importance(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Adds `log_weight`, the log importance weight of the column text, and drops that column."""
     rest = [c for c in docs.columns if c != "text"]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, known = _Shapes(), {}
+        ngram, weight = (np.append(column, 0) for column in shared.value)  # the last place is that of greater n-grams
         for batch in batches:
             scores = []
             for text in batch.column("text"):
                 found = ngrams(text.as_py(), shapes)
-                for g in found.difference(known):
-                    known[g] = weights.get(hashed(g), 0.0)
+                if new := [*found.difference(known)]:
+                    ids = np.fromiter(map(hashed, new), np.int64, len(new))
+                    at = np.searchsorted(ngram[:-1], ids)
+                    known.update(zip(new, np.where(ngram[at] == ids, weight[at], 0.0).tolist()))
                 scores.append(fsum(known[g] for g in found))
                 if len(known) > MAX_COUNTED:
                     known.clear()
@@ -146,14 +154,15 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
 
 
 def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample_labels: int = 50_000, temperature: float = 0.05, seed: int = 7, row_col: str | None = None) -> DataFrame:
+                   sample_labels: int = 50_000, temperature: float = 1.0, seed: int = 7, row_col: str | None = None) -> DataFrame:
     """Draws the documents that resemble the target: those labelled quality 1 and not toxic.
 
     Returns per row: `id_col`, `row_col` if given (a key that tells rows with equal ids apart), log_weight, sample_key (log weight over
     `temperature`, plus Gumbel noise from a hash of id and `seed`) and kept. As
     many documents are kept, by greatest key, as have a weight above the cut
-    that parts the labelled documents best. A lower temperature draws the
-    heavier documents more surely.
+    that parts the labelled documents best. At temperature 1 that is a draw
+    without replacement by importance weight; a lower one prefers the heavier
+    documents more surely, until it is a plain cut.
 
     The target model and the cut use at most `sample_labels` labelled rows,
     picked by a hash of their id; the raw model counts every document. A null

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from math import log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,50 @@ def test_held_out_documents_are_judged_right(spark, odd_docs):
     assert sum(kept[i] for i, _, toxic in held_out if not toxic) >= 0.98 * sum(not toxic for *_, toxic in held_out)
 
 
+def test_weights_equal_a_plain_count(spark):
+    docs, labels = made_up_corpus(spark)
+    texts = {r["doc_id"]: r["text"].split() for r in docs.collect()}
+    grams = {}
+    for i, words in texts.items():  # all words are small letters, so their shape is a, or = where a word repeats the last
+        shapes = ["=" if a == b else "a" for a, b in zip(["", *words], words)]
+        grams[i] = {*words, *zip(shapes, shapes[1:])}
+    target = {i for i, quality, toxic in labels if quality and not toxic}
+    raw, wanted = Counter(g for i in grams for g in grams[i]), Counter(g for i in target for g in grams[i])
+    share, weights = wanted.total() / raw.total(), {}
+    for g, n in raw.items():
+        if abs(2 * (sqrt(wanted[g] + 0.4) - sqrt(n * share + 0.4))) >= 4 and abs(weight := log((wanted[g] + 1) / (n * share + 1))) >= 0.7:
+            weights[g] = weight
+    assert weights
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    for r in select_quality(docs, known).collect():
+        assert r["log_weight"] == pytest.approx(sum(weights.get(g, 0) for g in grams[r["doc_id"]]))
+
+
+def test_documents_are_drawn_by_weight(spark):
+    """Of texts with one word that is half as frequent in the target, the draw takes some; which ones depends on the seed."""
+    rng = random.Random(5)
+    docs, labels = [], []
+    for i in range(4000):  # good texts hold the made-up word 'meh' a fifth as often as bad ones
+        good = i % 2
+        docs.append((i, " ".join(rng.sample("abcdefgh", 5)) + " meh" * (rng.random() < (0.1 if good else 0.5))))
+        labels.append((i, good, 0))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    draws = []
+    for seed in (1, 2):
+        got = select_quality(rows, known, seed=seed).collect()
+        wanted = sum(r["kept"] for r in got)
+        best = sorted((r["sample_key"] for r in got), reverse=True)[:wanted]
+        assert all(r["kept"] == (r["sample_key"] >= best[-1]) for r in got)
+        noise = [r["sample_key"] - r["log_weight"] for r in got]
+        assert 0.5 < sum(noise) / len(noise) < 0.65  # the mean of Gumbel noise is 0.577
+        light = {r["doc_id"] for r in got if r["log_weight"] < 0}
+        taken = {r["doc_id"] for r in got if r["kept"]}
+        assert 0 < len(light & taken) / len(light) < len(taken - light) / (len(got) - len(light)) < 1
+        draws.append(taken)
+    assert draws[0] != draws[1]
+
+
 def test_without_labels_or_documents(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert all(r["kept"] for r in select_quality(odd_docs, none).collect())
