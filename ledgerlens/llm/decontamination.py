@@ -6,6 +6,11 @@ the passages are, turns them into short latent vectors, in which a reworded
 passage stays close to its source. Passages with a high cosine to an item, or
 with much of its weight, are candidates; one is a leak if it holds most of the
 item's words in order and the item's answer too.
+
+A leak therefore holds at least one of a few rare words of its item. An index of
+these words leads from a text to the items it may hold, and cosines are computed
+for those alone. This misses no leak, and the work doesn't grow with passages
+times items.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ WHOLE = 2**31 - 1
 HELD_WEIGHT = 0.5
 # So many blocks of words are summed at once: their few distinct words make one small, fast matrix product.
 BLOCKS_AT_ONCE = 256
+# About so many pairs of passage and item are compared at once.
+PAIRS_AT_ONCE = 50_000
 
 _PUNCTUATION = re.compile(r"[^\w\s]+")
 
@@ -107,12 +114,23 @@ class Blocks:
         row = np.searchsorted(starts, used, "right") - 1
         self.terms, self.block = terms[used], self.first[row] + (used - starts[row]) // size
 
-    def slices(self, beyond: int = 0) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """First block, number of blocks, and the blocks (from 0) and terms of their weighted words; `beyond` blocks overlap."""
+    def slices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The blocks (from 0) and terms of the weighted words, `BLOCKS_AT_ONCE` blocks at a time."""
         for a in range(0, len(self.row), BLOCKS_AT_ONCE):
-            n = BLOCKS_AT_ONCE + beyond
-            low, high = np.searchsorted(self.block, [a, a + n])
-            yield a, n, self.block[low:high] - a, self.terms[low:high]
+            low, high = np.searchsorted(self.block, [a, a + BLOCKS_AT_ONCE])
+            yield self.block[low:high] - a, self.terms[low:high]
+
+    def sums(self, wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The sum of the table's rows over the words of each wanted block, given in order."""
+        total = np.zeros((len(wanted), table.shape[1]), np.float32)
+        for a in range(0, len(wanted), BLOCKS_AT_ONCE):
+            some = wanted[a:a + BLOCKS_AT_ONCE]
+            low, high = np.searchsorted(self.block, [some[0], some[-1] + 1])
+            place = np.searchsorted(some, self.block[low:high])
+            there = some[place] == self.block[low:high]
+            known, counts = counts_by(place[there], self.terms[low:high][there], len(some))
+            total[a:a + len(some)] = counts @ table[known]
+        return total
 
 
 class Places:
@@ -143,8 +161,8 @@ def gram_product(texts: DataFrame, size: int, weights: np.ndarray, basis: np.nda
     def multiplied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros(rows.shape), np.zeros(len(rows), bool)
         for batch in batches:
-            for _, n, block, terms in Blocks(*flat(batch.column(0)), size, np.append(weights > 0, False)).slices():
-                used, counts = counts_by(block, terms, n)
+            for block, terms in Blocks(*flat(batch.column(0)), size, np.append(weights > 0, False)).slices():
+                used, counts = counts_by(block, terms, BLOCKS_AT_ONCE)
                 total[used] += counts.T @ (counts @ rows[used])
                 seen[used] = True
         at = np.flatnonzero(seen)
@@ -191,21 +209,65 @@ def common_in_order(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def leak_search(items: list[Row], vocabulary: dict[str, int], weights: np.ndarray, table: Broadcast, least_cosine: float,
+def telling_terms(item: list[int], answer: set[int], uses: np.ndarray, least_common: float) -> set[int]:
+    """Terms of which every leak of the item holds at least one, chosen to occur as seldom as they can.
+
+    A leak has over half of the answer's terms and `least_common` of the item's
+    words. What it lacks is fewer than the terms returned, so it can't lack them all.
+    """
+    def rarest(terms: Iterable[int], n: int) -> list[int]:
+        return sorted(terms, key=lambda t: (uses[t], t))[:n]
+
+    by_answer = rarest(answer, len(answer) - len(answer) // 2)
+    needed = int(np.ceil(least_common * len(item) - 1e-6))
+    by_text = rarest(item, len(item) - needed + 1) if needed > 0 else []
+    return set(min((x for x in (by_answer, by_text) if x), key=lambda x: sum(uses[t] for t in set(x)), default=[]))
+
+
+class TermIndex:
+    """Leads from the terms of texts to the passages and items that may be leaks."""
+
+    def __init__(self, telling: list[set[int]], item_lengths: np.ndarray, n_terms: int):
+        pairs = np.array(sorted((t, i) for i, terms in enumerate(telling) for t in terms), np.int64).reshape(-1, 2)
+        self.items, self.lengths = pairs[:, 1], item_lengths
+        self.count = np.bincount(pairs[:, 0], minlength=n_terms + 1)  # the last place is that of -1, the unknown words
+        self.first = np.cumsum(self.count) - self.count
+
+    def candidates(self, terms: np.ndarray, starts: np.ndarray, blocks: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of passage (its first block) and item, by passage; the passage or the words near it hold a telling term."""
+        at = np.flatnonzero(self.count[terms])
+        ends = np.cumsum(self.count[terms[at]])
+        for some in np.split(at, np.flatnonzero(np.diff(ends // (PAIRS_AT_ONCE // 8))) + 1) if len(at) else []:
+            n = self.count[terms[some]]
+            item = self.items[np.repeat(self.first[terms[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            row = np.repeat(np.searchsorted(starts, some, "right") - 1, n)
+            word, around = np.repeat(some, n) - starts[row], self.lengths[item]
+            low = np.maximum(-(-(word - PASSAGE + 1 - around) // blocks.size), 0)
+            high = np.minimum((word + around) // blocks.size, blocks.first[row + 1] - blocks.first[row] - 1)
+            n = high - low + 1
+            passage = np.repeat(blocks.first[row] + low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield np.divmod(np.unique(passage * len(self.lengths) + np.repeat(item, n)), len(self.lengths))
+
+
+def leak_search(items: list[Row], vocabulary: dict[str, int], weights: np.ndarray, uses: np.ndarray, table: Broadcast, least_cosine: float,
                 least_common: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds the given items (item, text, answer) in batches of numbered texts; `table` has the weighted latent vectors of the terms."""
+    """Finds the given items (item, text, answer) in batches of numbered texts.
+
+    `table` has the weighted latent vectors of the terms, `uses` how often the corpus has them.
+    """
     numbers = pa.array([r["item"] for r in items], pa.int64())
     item_terms = [[vocabulary[w] for w in plain_words(r["text"])] for r in items]
     targets = np.array([table.value[item].sum(axis=0) for item in item_terms])
     target_lengths = np.linalg.norm(targets, axis=1).clip(1e-9)
     targets, held = targets / target_lengths[:, None], HELD_WEIGHT * target_lengths
-    answers = [{vocabulary.get(w, -2) for w in plain_words(r["answer"])} if r["answer"] else set(sorted(set(item), key=lambda t: (-weights[t], t))[:5])
+    answers = [{vocabulary[w] for w in plain_words(r["answer"])} if r["answer"] else set(sorted(set(item), key=lambda t: (-weights[t], t))[:5])
                for r, item in zip(items, item_terms)]
 
     answer_lengths, item_lengths = np.array([*map(len, answers)]), np.array([*map(len, item_terms)])
     answer_table = np.full((len(answers), max(answer_lengths)), -2)
     for i, answer in enumerate(answers):
         answer_table[i, :len(answer)] = sorted(answer)
+    index = TermIndex([telling_terms(item, answer, uses, least_common) for item, answer in zip(item_terms, answers)], item_lengths, len(weights))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_sets = [frozenset(item) for item in item_terms]
@@ -215,16 +277,19 @@ def leak_search(items: list[Row], vocabulary: dict[str, int], weights: np.ndarra
             blocks = Blocks(terms, starts, PASSAGE // 2, np.append(weights > 0, False))
             places = Places(terms)
             goes_on = np.append(blocks.row[1:] == blocks.row[:-1], False)
-            for a, n, block, used in blocks.slices(beyond=1):
-                known, counts = counts_by(block, used, n)
-                halves = (counts @ table.value[known])[:len(blocks.row) - a + 1]
-                passages = halves[:-1] + halves[1:] * goes_on[a:a + len(halves) - 1, None]
-                lengths = np.linalg.norm(passages, axis=1, keepdims=True).clip(1e-9)
-                alike = passages @ targets.T
-                at, i = np.nonzero(alike >= np.minimum(least_cosine * lengths, held))
-                cosines = alike[at, i] / lengths[at, 0]
-                row = blocks.row[a + at]
-                word = (a + at - blocks.first[row]) * blocks.size
+            for at, i in index.candidates(terms, starts, blocks):
+                used = np.unique(at)
+                halves = np.unique(np.append(used, used[goes_on[used]] + 1))
+                sums = blocks.sums(halves, table.value)
+                passages = sums[np.searchsorted(halves, used)]
+                passages[goes_on[used]] += sums[np.searchsorted(halves, used[goes_on[used]] + 1)]
+                place = np.searchsorted(used, at)
+                lengths = np.linalg.norm(passages, axis=1).clip(1e-9)[place]
+                alike = np.einsum("ij,ij->i", passages[place], targets[i])
+                near = alike >= np.minimum(least_cosine * lengths, held[i])
+                at, i, cosines = at[near], i[near], (alike / lengths)[near]
+                row = blocks.row[at]
+                word = (at - blocks.first[row]) * blocks.size
                 low = np.maximum(starts[row], starts[row] + word - item_lengths[i])
                 high = np.minimum(starts[row + 1], starts[row] + word + PASSAGE + item_lengths[i])
                 answered = places.count(answer_table[i], low, high) * 2 > answer_lengths[i]
@@ -275,7 +340,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item long, cosine double, common double, word long"
 
     def named(found: DataFrame) -> DataFrame:
-        return found.join(F.broadcast(stored.select("item", "name")), "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
+        return found.join(stored.select("item", "name"), "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "cosine", "common", "word")
 
     if not vocabulary:
         return named(docs.sparkSession.createDataFrame([], schema))
@@ -294,5 +359,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     for part in range(parts):
         some = stored.where(F.col("part") == part).orderBy("item").collect()  # about `items_at_once`
         if some:
-            found.append(numbered.mapInArrow(leak_search(some, vocabulary, weights, table, least_cosine, least_common), schema))
+            found.append(numbered.mapInArrow(leak_search(some, vocabulary, weights, uses, table, least_cosine, least_common), schema))
     return named(reduce(DataFrame.unionAll, found))

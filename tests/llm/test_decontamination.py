@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
-from ledgerlens.llm.decontamination import benchmark_leaks, common_in_order, gram_product
+from ledgerlens.llm.decontamination import benchmark_leaks, common_in_order, gram_product, plain_words, telling_terms
 from tests.llm.conftest import made_up_text
 
 
@@ -89,3 +90,48 @@ def test_every_passage_counts_in_the_latent_space(spark):
     passages = np.array([np.bincount(np.array(t[a:a + 32]) + 1, minlength=51)[1:] for t in texts for a in range(0, len(t), 32)]) * weights
     docs = spark.createDataFrame([(t,) for t in texts], "terms array<int>").repartition(5)
     assert np.allclose(gram_product(docs, 32, weights, basis), passages.T @ (passages @ basis), rtol=1e-3, atol=1e-2)
+
+
+def test_every_leak_holds_a_telling_term():
+    rng = random.Random(6)
+    for _ in range(300):
+        item = [rng.randrange(12) for _ in range(rng.randint(1, 12))]
+        answer, uses, share = set(rng.sample(range(14), rng.randint(1, 5))), [rng.randrange(50) for _ in range(14)], rng.choice([0, 0.5, 0.75, 1])
+        telling = telling_terms(item, answer, uses, share)
+        for _ in range(30):
+            words = [rng.randrange(14) for _ in range(rng.randint(0, 20))]
+            if 2 * len(answer & set(words)) > len(answer) and common_in_order(item, words) >= share * len(item):
+                assert telling & set(words)
+    assert telling_terms([], set(), [], 0.75) == set()
+
+
+def test_leaks_match_a_search_without_index_or_vectors(spark):
+    """All passages against all items, by order and answer alone."""
+    rng = random.Random(12)
+    items = {i: made_up_text(50 + i, rng.randint(8, 50)) for i in range(12)}
+    docs = {}
+    for i in range(150):
+        words = made_up_text(7000 + i, rng.randint(0, 120)).split()
+        for _ in range(rng.randint(0, 2)):
+            leak = rng.choice(items).split()
+            for at in rng.sample(range(len(leak)), int(len(leak) * rng.choice([0, 0.1, 0.2, 0.4]))):
+                leak[at] = "other"
+            at = rng.randrange(len(words) + 1)
+            words[at:at] = leak
+        docs[i] = " ".join(words)
+    texts = {i: plain_words(t) for i, t in docs.items()}
+    used = Counter(w for t in texts.values() for w in set(t))
+    expected = set()
+    for item, text in items.items():
+        wanted = plain_words(text)
+        answer = sorted({w for w in wanted if used[w]}, key=lambda w: (used[w], w))[:5]
+        for i, words in texts.items():
+            for at in range(0, len(words), 16):
+                near = words[max(0, at - len(wanted)):at + 32 + len(wanted)]
+                if 2 * len(set(answer) & set(near)) > len(answer) and common_in_order(wanted, near) >= 0.75 * len(wanted):
+                    expected.add((i, item))
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(4)
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(rows, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert len(expected) > 50
+    assert got <= expected
+    assert len(got) >= 0.9 * len(expected)
