@@ -11,6 +11,10 @@ differ in at most `bits` bits:
 
 Pairs that meet are discarded by the greatest coordinate difference, and the
 survivors are verified bit by bit. No pair within reach is missed.
+
+Where too many fingerprints meet, as in a large family of near copies, they meet
+again by finer pieces of their bits. So few bits are left open then that a group
+can't grow with the data.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASH_SEED = 42
 BANDS = 7
 REFERENCES_PER_BAND = 8
+# Crowded fingerprints are cut into this many pieces: 3 of them hold 12 bits, so at most 4096 fingerprints agree in all others.
+PIECES = 16
 HASHES_AT_ONCE = 100_000
 
 
@@ -113,32 +119,17 @@ def links_within_groups(key: np.ndarray, prints: np.ndarray, references: np.ndar
     return order[np.array(links, np.int64).reshape(-1, 2)]
 
 
-def near_links(prints: DataFrame, bits: int = 3) -> DataFrame:
-    """Links (a, b) between ids whose fingerprints differ in at most `bits` bits; `prints` has distinct fingerprints.
+def _links_by_key(met: DataFrame, whole: np.ndarray, bits: int, crowd: float) -> DataFrame:
+    """Links (a, b) within each key of `met` (key, fingerprint, id).
 
-    Every pair in reach is joined by a chain of links, each of them in reach
-    itself, but a crowded group does not give all its pairs.
+    A key that holds more than `crowd` rows when a batch ends is not searched. Its
+    rows come back with their fingerprint as `crowded` and without b.
     """
-    if not 0 <= bits < BANDS:
-        raise ValueError(f"bits must be from 0 to {BANDS - 1}")
-    masks, references = _references()
-    whole = references[:, 0]
-
-    def signed(x: int) -> int:
-        return int(np.uint64(x).astype(np.int64))
-
-    def coordinates(band: int):
-        """The distances to the band's references, 4 bits each; a band has at most 10 bits."""
-        distances = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(signed(r))).bitwiseAND(F.lit(signed(masks[band]))))
-                     for r in references[band]]
-        return sum((F.shiftleft(d.cast("long"), 4 * i) for i, d in enumerate(distances)), F.lit(0).cast("long"))
-
-    table = prints.select("id", "fingerprint", *(coordinates(b).alias(f"band{b}") for b in range(BANDS)))
-    choices = combinations(range(BANDS), BANDS - bits)
-    keys = F.array(*(F.xxhash64(F.lit(i), *(F.col(f"band{b}") for b in chosen)) for i, chosen in enumerate(choices)))
-    met = table.select(F.explode(keys).alias("key"), "fingerprint", "id").repartition("key").sortWithinPartitions("key")
+    id_type = met.schema["id"].dataType.simpleString()
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["a", "b", "crowded"]
+
         def linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             rows = pa.Table.from_batches(parts)
             key, found = rows["key"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
@@ -147,21 +138,70 @@ def near_links(prints: DataFrame, bits: int = 3) -> DataFrame:
             at = np.flatnonzero(twin[1:] | twin[:-1])  # most keys have one row
             pairs = at[links_within_groups(key[at], found[at], whole, bits)]
             ids = rows["id"].combine_chunks()
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], names=["a", "b"])
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1])), pa.nulls(len(pairs), pa.int64())], names=names)
+
+        def unsearched(rows: pa.RecordBatch) -> pa.RecordBatch:
+            ids = rows.column("id")
+            return pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), ids.type), rows.column("fingerprint")], names=names)
 
         held: list[pa.RecordBatch] = []  # rows of the last key may go on in the next batch
+        full = None  # the last key, once it is crowded
         for batch in batches:
-            key = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            if cut or held and len(key) and held[-1].column(0)[-1].as_py() != key[0]:
+            if full is not None:
+                more = int(np.searchsorted(batch.column(0).to_numpy(), full, "right"))
+                yield unsearched(batch.slice(0, more))
+                batch = batch.slice(more)
+            if not batch.num_rows:
+                continue
+            full, key = None, batch.column(0).to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut or held and held[-1].column(0)[-1].as_py() != key[0]:
                 yield linked([*held, batch.slice(0, cut)])
                 held = []
             held.append(batch.slice(cut))
+            if sum(part.num_rows for part in held) > crowd:
+                yield from map(unsearched, held)
+                held, full = [], key[-1]
         if held:
             yield linked(held)
 
-    id_type = prints.schema["id"].dataType.simpleString()
-    return met.mapInArrow(link, f"a {id_type}, b {id_type}")
+    return met.repartition("key").sortWithinPartitions("key").mapInArrow(link, f"a {id_type}, b {id_type}, crowded long")
+
+
+def near_links(prints: DataFrame, bits: int = 3, crowd: int = 10_000) -> DataFrame:
+    """Links (a, b) between ids whose fingerprints differ in at most `bits` bits; `prints` has distinct fingerprints.
+
+    Every pair in reach is joined by a chain of links, each of them in reach
+    itself, but a crowded group does not give all its pairs. Fingerprints that
+    meet more than about `crowd` others at once are compared by finer keys, with
+    the same result, so no task has to hold or search them together.
+    """
+    if not 0 <= bits < BANDS:
+        raise ValueError(f"bits must be from 0 to {BANDS - 1}")
+    masks, references = _references()
+    whole = references[:, 0]
+
+    def signed(x: int) -> int:
+        return int(np.uint64(x).astype(np.int64))
+
+    def coordinates(band: int):
+        """The distances to the band's references, 4 bits each; a band has at most 10 bits."""
+        distances = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(signed(r))).bitwiseAND(F.lit(signed(masks[band]))))
+                     for r in references[band]]
+        return sum((F.shiftleft(d.cast("long"), 4 * i) for i, d in enumerate(distances)), F.lit(0).cast("long"))
+
+    table = prints.select("id", "fingerprint", *(coordinates(b).alias(f"band{b}") for b in range(BANDS)))
+    choices = combinations(range(BANDS), BANDS - bits)
+    keys = F.array(*(F.xxhash64(F.lit(i), *(F.col(f"band{b}") for b in chosen)) for i, chosen in enumerate(choices)))
+    met = table.select(F.explode(keys).alias("key"), "fingerprint", "id")
+    links = materialize(_links_by_key(met, whole, bits, crowd))
+    edges = [64 * p // PIECES for p in range(PIECES + 1)]
+    pieces = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    agreed = F.array(*(F.lit(signed(sum(chosen))) for chosen in combinations(pieces, PIECES - bits)))
+    crowded = links.where("crowded is not null").select(F.col("a").alias("id"), F.col("crowded").alias("fingerprint")).distinct()
+    finer = crowded.select("id", "fingerprint", F.explode(agreed).alias("mask")).select(
+        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"), "fingerprint", "id")
+    return links.where("crowded is null").select("a", "b").unionAll(_links_by_key(finer, whole, bits, float("inf")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, id_col: str = "doc_id", text_col: str = "text",

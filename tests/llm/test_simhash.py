@@ -85,6 +85,25 @@ def test_links_join_what_all_pairs_join_in_a_crowded_group(spark):
     assert {i: got.get(i, i) for i in prints} == components(prints)
 
 
+def test_fingerprints_that_crowd_a_key_are_linked_by_finer_keys(spark):
+    rng = random.Random(5)
+    centre = rng.getrandbits(64)
+    found = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(500)} | {rng.getrandbits(64) for _ in range(50)}
+    prints = dict(enumerate(sorted(found)))
+    rows = spark.createDataFrame([(i, int(np.uint64(p).astype(np.int64))) for i, p in prints.items()], "id long, fingerprint long")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        links = near_links(rows, 3, crowd=20).cache()
+        pairs = {(r["a"], r["b"]) for r in links.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert all((prints[a] ^ prints[b]).bit_count() <= 3 for a, b in pairs)
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert {i: got.get(i, i) for i in prints} == components(prints)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200), (300, None), (5, 4), (5, 4)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
