@@ -168,7 +168,7 @@ def _links_by_key(met: DataFrame, whole: np.ndarray, bits: int, crowd: float) ->
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(link, f"a {id_type}, b {id_type}, crowded long")
 
 
-def near_links(prints: DataFrame, bits: int = 3, crowd: int = 10_000) -> DataFrame:
+def near_links(prints: DataFrame, bits: int = 3, crowd: int = 100_000) -> DataFrame:
     """Links (a, b) between ids whose fingerprints differ in at most `bits` bits; `prints` has distinct fingerprints.
 
     Every pair in reach is joined by a chain of links, each of them in reach
