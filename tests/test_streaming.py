@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import activity, contracts, miners, scams
+from ledgerlens.schemas import TRANSACTION_TABLE_SCHEMA
 from ledgerlens.sources import parse_transaction_lines
 from ledgerlens.sources.tables import read_blocks, read_contracts, read_export_lines, read_scams, read_transactions
 from ledgerlens.streaming import (
@@ -20,6 +21,7 @@ from ledgerlens.streaming import (
     stream_monthly_tx_count,
     stream_scam_receipts,
 )
+from ledgerlens.streaming.upkeep import counterparts, current_transactions, keep_ledger_totals, repeated_keys
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -104,3 +106,34 @@ def test_nothing_landed_yet_gives_an_empty_table(spark, odd, tmp_path):
     assert stream_monthly_tx_count(spark, f"{landing}/*", str(tmp_path / "s1")).collect() == []
     assert stream_contract_gas_monthly(spark, f"{landing}/*", odd["contracts"], str(tmp_path / "s2"),
                                        broadcast_limit=0).collect() == []
+
+
+def _transactions(spark, rows):
+    """Made-up transactions: (hash, block number, block hash, value, timestamp), with the same long input each."""
+    wide = [{"hash": h, "block_number": n, "block_hash": b, "value": v, "block_timestamp": t, "input": "0x" + "ab" * 50} for h, n, b, v, t in rows]
+    return spark.createDataFrame([{f: row.get(f) for f in TRANSACTION_TABLE_SCHEMA.names} for row in wide], TRANSACTION_TABLE_SCHEMA)
+
+
+def test_upkeep_fetches_only_what_the_months_need_of_rows_that_arrive_again(spark, tmp_path):
+    _transactions(spark, [(f"h{i}", i, "b", "1", 0) for i in range(100)]).write.parquet(str(tmp_path / "known"))
+    known = spark.read.parquet(str(tmp_path / "known"))
+    batch = _transactions(spark, [("h7", 200, "c", "2", 0), ("h7", 201, "c", "2", 0), ("new", 202, "c", "2", 0)])
+    keys = repeated_keys(known, batch)
+    found = counterparts(known, keys)
+    assert [r["hash"] for r in found.collect()] == ["h7"]
+    assert "input" not in found.columns
+    assert counterparts(known, keys, broadcast_limit=0).count() == 100
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_upkeep_moves_a_replaced_transaction_to_its_new_month(spark, tmp_path, limit):
+    january, february = 0, 32 * 86400
+    legs = [[("a", 1, "x", "5", january), ("b", 1, "x", "7", january), ("b", 1, "x", "7", january)],
+            [("a", 2, "y", "5", february), ("b", 0, "w", "9", february), ("c", 2, "y", None, february)],
+            [("a", 2, "x", "6", february), ("c", 2, "y", None, february)]]
+    for i, leg in enumerate(legs):
+        _transactions(spark, leg).coalesce(1).write.parquet(str(tmp_path / "in" / str(i)))
+        got = keep_ledger_totals(spark, str(tmp_path / "in" / "*"), str(tmp_path / "state"), broadcast_limit=limit)
+    assert sorted((r["month"], r["tx_count"], int(r["total_wei"])) for r in got.collect()) == [("1970-01", 1, 7), ("1970-02", 2, 6)]
+    kept = current_transactions(spark, str(tmp_path / "state")).collect()
+    assert sorted((r["hash"], r["block_hash"], len(r["input"])) for r in kept) == [("a", "x", 102), ("b", "x", 102), ("c", "y", 102)]
